@@ -76,10 +76,9 @@ def value_bounds(df: DataFrame, col: str, buckets: int) -> list[float]:
 
 
 def _null_safe_on(left: str, right: str, cols: Sequence[str]) -> Column:
-    cond = None
+    cond = F.lit(True)
     for c in cols:
-        term = F.col(f"{left}.{c}").eqNullSafe(F.col(f"{right}.{c}"))
-        cond = term if cond is None else cond & term
+        cond = cond & F.col(f"{left}.{c}").eqNullSafe(F.col(f"{right}.{c}"))
     return cond
 
 
