@@ -125,7 +125,8 @@ def clean_trips(trips: DataFrame, zones: DataFrame) -> DataFrame:
     )
 
 
-def _measures(*names: str) -> list:
+def trip_measures(*names: str) -> list:
+    """Aggregate columns by name: num_trips, total_revenue, avg_fare, avg_tip_pct, avg_distance."""
     available = {
         "num_trips": F.count(F.lit(1)).alias("num_trips"),
         "total_revenue": exact_sum_rounded("total_amount").alias("total_revenue"),
@@ -143,7 +144,7 @@ def revenue_by_category(enriched: DataFrame) -> DataFrame:
     """All five measures per trip_category, revenue descending (tips averaged unfilled)."""
     return (
         enriched.groupBy("trip_category")
-        .agg(*_measures(*ALL_MEASURES))
+        .agg(*trip_measures(*ALL_MEASURES))
         .orderBy(F.col("total_revenue").desc())
     )
 
@@ -152,7 +153,7 @@ def hourly_profile(enriched: DataFrame) -> DataFrame:
     """num_trips and avg_fare per pickup hour, ascending; empty hours are absent."""
     return (
         enriched.groupBy("pickup_hour")
-        .agg(*_measures("num_trips", "avg_fare"))
+        .agg(*trip_measures("num_trips", "avg_fare"))
         .orderBy("pickup_hour")
     )
 
@@ -161,7 +162,7 @@ def weekend_hourly_profile(enriched: DataFrame) -> DataFrame:
     """num_trips and avg_fare per (is_weekend, pickup_hour)."""
     return (
         enriched.groupBy("is_weekend", "pickup_hour")
-        .agg(*_measures("num_trips", "avg_fare"))
+        .agg(*trip_measures("num_trips", "avg_fare"))
         .orderBy("is_weekend", "pickup_hour")
     )
 
@@ -173,7 +174,7 @@ def revenue_by_borough(joined: DataFrame) -> DataFrame:
     """
     return (
         joined.groupBy("pickup_borough")
-        .agg(*_measures("num_trips", "total_revenue", "avg_tip_pct"))
+        .agg(*trip_measures("num_trips", "total_revenue", "avg_tip_pct"))
         .orderBy(F.col("total_revenue").desc())
     )
 
@@ -185,7 +186,7 @@ def borough_summary(clean: DataFrame) -> DataFrame:
     """
     return (
         clean.groupBy("pickup_borough", "trip_category")
-        .agg(*_measures(*ALL_MEASURES))
+        .agg(*trip_measures(*ALL_MEASURES))
         .orderBy("pickup_borough", F.col("total_revenue").desc())
     )
 
@@ -199,7 +200,7 @@ def lenient_summary(trips: DataFrame, zones: DataFrame) -> DataFrame:
     filled = fill_defaults(joined, {"pickup_borough": UNKNOWN, "tip_pct": 0.0})
     return (
         filled.groupBy("pickup_borough", "trip_category")
-        .agg(*_measures("num_trips", "total_revenue", "avg_fare", "avg_tip_pct"))
+        .agg(*trip_measures("num_trips", "total_revenue", "avg_fare", "avg_tip_pct"))
         .orderBy(F.col("total_revenue").desc())
     )
 
@@ -261,7 +262,7 @@ def top_trips(clean: DataFrame, k: int = 10) -> DataFrame:
 
 def busiest_hours(clean: DataFrame, k: int = 10) -> DataFrame:
     """The `k` pickup hours with the most trips, with their average fare; hour breaks ties."""
-    hourly = clean.groupBy("pickup_hour").agg(*_measures("num_trips", "avg_fare"))
+    hourly = clean.groupBy("pickup_hour").agg(*trip_measures("num_trips", "avg_fare"))
     return top_k(hourly, k, F.col("num_trips").desc(), F.col("pickup_hour").asc())
 
 
@@ -314,7 +315,7 @@ def borough_average_fare_per_trip(clean: DataFrame) -> DataFrame:
 def top_zones_per_borough(clean: DataFrame, n: int = 3) -> DataFrame:
     """The `n` highest-revenue pickup zones per borough, ranked with gaps for ties."""
     zones = clean.groupBy("pickup_borough", "pickup_zone").agg(
-        *_measures("num_trips", "total_revenue")
+        *trip_measures("num_trips", "total_revenue")
     )
     ranked = top_per_group(zones, "pickup_borough", "total_revenue", n, "zone_rank")
     return ranked.select(
@@ -348,7 +349,7 @@ def fare_tier_mix(clean: DataFrame) -> DataFrame:
     return (
         clean.withColumn("fare_tier", fare_tier())
         .groupBy("pickup_borough", "fare_tier")
-        .agg(*_measures("num_trips", "total_revenue"))
+        .agg(*trip_measures("num_trips", "total_revenue"))
         .orderBy("pickup_borough", "fare_tier")
     )
 
@@ -364,7 +365,7 @@ def borough_flows(clean: DataFrame, zones: DataFrame) -> DataFrame:
     )
     return (
         with_dropoff.groupBy("pickup_borough", "dropoff_borough")
-        .agg(*_measures("num_trips", "total_revenue"))
+        .agg(*trip_measures("num_trips", "total_revenue"))
         .orderBy("pickup_borough", "dropoff_borough")
     )
 
