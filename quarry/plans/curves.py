@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators.curves import auc_pr_binned, auc_pr_exact, auc_roc_binned, auc_roc_exact
+from quarry.operators import curves as C
 from quarry.sources.files import read_table
 
 
@@ -19,9 +19,9 @@ def load_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return matrix.select(F.col("features")[0].cast("double").alias("score"), F.col("label"))
 
 
-def auc_roc_exact_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def auc_roc_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact area under the ROC curve, one point per distinct score."""
-    return auc_roc_exact(load_scores(spark, data_dir), "score", "label")
+    return C.auc_roc_exact(load_scores(spark, data_dir), "score", "label")
 
 
 AUC_ROC_EXACT_SQL = """
@@ -37,16 +37,16 @@ FROM r
 """
 
 
-def auc_pr_exact_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def auc_pr_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact area under the precision-recall curve, one point per distinct score."""
-    return auc_pr_exact(load_scores(spark, data_dir), "score", "label")
+    return C.auc_pr_exact(load_scores(spark, data_dir), "score", "label")
 
 
-def auc_roc_binned_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def auc_roc_binned(spark: SparkSession, data_dir: str) -> DataFrame:
     """Area under the ROC curve with at most about 1000 score bins."""
-    return auc_roc_binned(load_scores(spark, data_dir), "score", "label", 1000)
+    return C.auc_roc_binned(load_scores(spark, data_dir), "score", "label", 1000)
 
 
-def auc_pr_binned_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def auc_pr_binned(spark: SparkSession, data_dir: str) -> DataFrame:
     """Area under the precision-recall curve with at most about 1000 score bins."""
-    return auc_pr_binned(load_scores(spark, data_dir), "score", "label", 1000)
+    return C.auc_pr_binned(load_scores(spark, data_dir), "score", "label", 1000)
