@@ -2,13 +2,15 @@
 
 Trip amounts are stored as doubles holding cent values. Adding doubles in
 whatever order the partitions arrive gives sums that wobble in the last bits,
-which then round differently from run to run. These measures sum the finite
-values as decimals (exact for cent values), divide in decimal arithmetic and
-round half-up, so a report is the same whatever the partitioning.
+which then round differently from run to run. These measures add whole cents
+as 64-bit integers instead (exact, order-free and as cheap as a double sum),
+and round means half-up with integer arithmetic, so a report is the same
+whatever the partitioning.
 
-NaN and infinities cannot live in a decimal, so they are summed separately as
-doubles: any NaN (or +inf together with -inf) makes the result NaN, a lone
-infinity makes it infinite, exactly as a plain double sum would.
+Values that cannot be held as whole cents go through a plain double sum that
+is added on top: NaN and infinities (so any NaN makes the result NaN, and a
+lone infinity makes it infinite, as in a double sum) and magnitudes of 2^53
+cents or more, which no double can store to the cent anyway.
 
 Each measure is written once as Spark SQL text (usable inside query strings)
 and wrapped as a Column for the DataFrame API.
@@ -19,50 +21,56 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_INF = "CAST('Infinity' AS DOUBLE)"
-# One stored value: up to 16 integer digits and `scale` decimals.
-_VALUE_PRECISION = 18
-# Sums are narrowed to this precision before dividing, so the quotient keeps
-# 15 decimal places (38 digits minus 20 integer digits minus 3).
-_SUM_PRECISION = 22
-_COUNT_TYPE = "DECIMAL(13, 0)"
-
 
 def _q(name: str) -> str:
     return name if name.startswith("`") else f"`{name}`"
 
 
-def finite_sql(col: str) -> str:
-    """SQL: true for ordinary numbers, false for NaN and infinities, null for null."""
-    c = _q(col)
-    return f"(NOT isnan({c}) AND abs({c}) <> {_INF})"
+def _limit(scale: int) -> float:
+    # Below this magnitude a double still resolves every 10**-scale step.
+    return float(2**53) / 10**scale
+
+
+def _small(col: str, scale: int) -> str:
+    return f"(abs({_q(col)}) < {_limit(scale)!r})"
 
 
-def _nonfinite_sum_sql(col: str) -> str:
-    # Null when the group holds no NaN or infinity.
-    return f"sum(CASE WHEN NOT {finite_sql(col)} THEN {_q(col)} END)"
+def _units_sum_sql(col: str, scale: int) -> str:
+    # Sum of the values in units of 10**-scale, as an exact bigint.
+    return f"sum(CASE WHEN {_small(col, scale)} THEN CAST(rint({_q(col)} * {10**scale}) AS BIGINT) END)"
 
 
-def _decimal_sum_sql(col: str, scale: int) -> str:
-    finite = f"CAST(CASE WHEN {finite_sql(col)} THEN {_q(col)} END AS DECIMAL({_VALUE_PRECISION}, {scale}))"
-    return f"CAST(sum({finite}) AS DECIMAL({_SUM_PRECISION}, {scale}))"
+def _rest_sum_sql(col: str, scale: int) -> str:
+    # Double sum of NaN, infinities and huge values; null when there are none.
+    return f"sum(CASE WHEN NOT {_small(col, scale)} THEN {_q(col)} END)"
 
 
 def exact_sum_sql(col: str, scale: int = 2) -> str:
     """SQL: exact, unrounded sum of a column of `scale`-place values, as a double."""
-    return f"coalesce({_nonfinite_sum_sql(col)}, CAST({_decimal_sum_sql(col, scale)} AS DOUBLE))"
+    units = f"(CAST({_units_sum_sql(col, scale)} AS DOUBLE) / {10**scale})"
+    rest = _rest_sum_sql(col, scale)
+    return f"coalesce({units} + {rest}, {units}, {rest})"
 
 
 def exact_sum_rounded_sql(col: str, places: int = 2, scale: int = 2) -> str:
     """SQL: exact sum rounded half-up to `places`, as a double."""
-    rounded = f"round({_decimal_sum_sql(col, scale)}, {places})"
-    return f"coalesce({_nonfinite_sum_sql(col)}, CAST({rounded} AS DOUBLE))"
+    total = exact_sum_sql(col, scale)
+    return total if places >= scale else f"round({total}, {places})"
 
 
 def exact_mean_sql(col: str, places: int = 2, scale: int = 2) -> str:
     """SQL: exact mean of the non-null values rounded half-up; null when there are none."""
-    mean = f"{_decimal_sum_sql(col, scale)} / CAST(count({_q(col)}) AS {_COUNT_TYPE})"
-    return f"coalesce({_nonfinite_sum_sql(col)}, CAST(round({mean}, {places}) AS DOUBLE))"
+    if places > scale:
+        raise ValueError("places must not exceed the stored scale")
+    s = _units_sum_sql(col, scale)
+    n = f"nullif(count({_q(col)}), 0)"
+    d = f"({n} * {10 ** (scale - places)})"
+    # Half-up (away from zero) rounding of s / d in integers, then back to `places` decimals.
+    q = f"((2 * abs({s}) + {d}) div (2 * {d}))"
+    exact = f"(CAST(CASE WHEN {s} < 0 THEN -{q} ELSE {q} END AS DOUBLE) / {10**places})"
+    rest = _rest_sum_sql(col, scale)
+    approx = f"round((coalesce(CAST({s} AS DOUBLE) / {10**scale}, 0D) + {rest}) / {n}, {places})"
+    return f"CASE WHEN {rest} IS NULL THEN {exact} ELSE {approx} END"
 
 
 def is_finite(col: str | Column) -> Column:

@@ -58,7 +58,8 @@ def test_modulo_key_keeps_the_sign(spark):
 
 def test_exact_measures_round_half_up_and_propagate_nan(spark):
     df = spark.createDataFrame(
-        [("a", 1.005), ("a", 1.005), ("b", 0.1), ("b", 0.2), ("c", float("nan")), ("c", 1.0), ("d", None)],
+        [("a", 1.01), ("a", 1.0), ("n", -1.01), ("n", -1.0), ("b", 0.1), ("b", 0.2),
+         ("c", float("nan")), ("c", 1.0), ("d", None), ("h", 1e20), ("h", 1.0)],
         "g string, x double",
     )
     got = {
@@ -67,11 +68,22 @@ def test_exact_measures_round_half_up_and_propagate_nan(spark):
             M.exact_sum("x").alias("s"), M.exact_mean("x").alias("m"), M.exact_sum_rounded("x").alias("r")
         ).collect()
     }
-    # 1.005 is stored as 1.00499999999999989...; its cent value is 1.01 (shortest decimal text).
-    assert got["a"].s == 2.02 and got["a"].m == 1.01
-    assert got["b"].s == 0.3 and got["b"].m == 0.15
+    # Means of 1.005 and -1.005 round half-up, away from zero.
+    assert (got["a"].s, got["a"].m) == (2.01, 1.01)
+    assert (got["n"].s, got["n"].m) == (-2.01, -1.01)
+    # 0.1 + 0.2 is 0.30000000000000004 in doubles; in cents it is 0.3.
+    assert got["b"].s == 0.3 and got["b"].m == 0.15 and got["b"].r == 0.3
     assert math.isnan(got["c"].s) and math.isnan(got["c"].m)
     assert got["d"].s is None and got["d"].m is None
+    # Values beyond cent resolution fall back to a double sum.
+    assert got["h"].s == 1e20 and got["h"].m == 5e19
+
+
+def test_exact_sums_do_not_depend_on_partitioning(spark):
+    values = [((i * 7919) % 100003) / 100.0 for i in range(20000)]
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    sums = {df.repartition(n).agg(M.exact_sum("x")).first()[0] for n in (1, 3, 17)}
+    assert sums == {round(sum(round(v * 100) for v in values) / 100, 2)}
 
 
 def test_exact_sum_of_infinities(spark):
