@@ -52,6 +52,15 @@ def train_test_split(
     return df.where(side == "train"), df.where(side == "test")
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin the rows over at least `min_partitions` partitions (default: the
+    cluster's default parallelism) when the input has fewer, so iterative training
+    uses every core. Inputs that already have enough partitions are left alone.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
 def logistic_classifier(max_iter: int = 20, reg: float = 0.01) -> LogisticRegression:
     """Binary logistic regression: L2 penalty `reg`, an intercept, threshold 0.5."""
     return LogisticRegression(featuresCol="features", labelCol="label", maxIter=max_iter, regParam=reg)
@@ -67,8 +76,13 @@ def forest_classifier(trees: int = 100, seed: int = 42, depth: int = 5) -> Rando
 def fit_pipeline(
     train: DataFrame, categorical: Sequence[str], numeric: Sequence[str], classifier
 ) -> PipelineModel:
-    """Fit the feature stages and `classifier` on training rows only."""
-    return Pipeline(stages=feature_stages(categorical, numeric) + [classifier]).fit(train)
+    """Fit the feature stages and `classifier` on training rows only.
+
+    The training rows are spread over the cluster and kept cached while the
+    stages make their passes over them, then released.
+    """
+    with cached(spread(train)) as rows:
+        return Pipeline(stages=feature_stages(categorical, numeric) + [classifier]).fit(rows)
 
 
 def score(model, df: DataFrame) -> DataFrame:
@@ -108,6 +122,7 @@ def compare_models(
     `best` for the highest auc_roc (ties go to `prefer`, else to the first model).
     """
     spark = train.sparkSession
+    train = spread(train)
     features = fit_features(train, categorical, numeric)
     results = []
     with cached(features.transform(train).select("features", "label")) as fitted_train, cached(
