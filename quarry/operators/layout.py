@@ -40,6 +40,29 @@ def compact(df: DataFrame, n: int = 4) -> DataFrame:
     return df.coalesce(n)
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute `df` once and cut its lineage, for results read several times.
+
+    The rows are written as a reliable checkpoint into the session's
+    checkpoint folder (spark.checkpoint.dir, a shared folder on a cluster), so
+    later readers and recomputations after a lost executor start from there.
+    Without a checkpoint folder the rows are cached instead.
+    """
+    sc = df.sparkSession.sparkContext
+    if sc.getCheckpointDir() is None:
+        folder = df.sparkSession.conf.get("spark.checkpoint.dir", None)
+        if folder:
+            sc.setCheckpointDir(folder)
+    if sc.getCheckpointDir() is None:
+        return df.persist()
+    # Cached first so that writing the checkpoint does not compute the rows twice.
+    kept = df.persist()
+    try:
+        return kept.checkpoint(eager=True)
+    finally:
+        kept.unpersist()
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep `df` cached (memory and disk) for several actions, then release it."""

@@ -24,6 +24,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.measures import exact_mean, is_finite
+from quarry.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small
+from quarry.operators.layout import materialize
 
 _BUCKET = "__bucket"
 
@@ -96,9 +98,11 @@ def running_totals(
     The sum is inclusive and covers every row whose `order` value comes before
     or ties with the current row's (Spark's ordering: NaN is largest; nulls
     come first ascending and last descending). Input is typically one row per
-    (group, value); it works on any input.
+    (group, value); it works on any input. The input is read three times
+    (cut points, in-bucket sums, bucket totals), so it is materialized once.
     """
     by = list(by)
+    df = materialize(df)
     bounds = value_bounds(df, order, buckets)
     bucketed = df.withColumn(_BUCKET, range_bucket(F.col(order).cast("double"), bounds))
 
@@ -136,21 +140,26 @@ def rank_in_group(
     order: str,
     out: str = "rank",
     buckets: int = 64,
+    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """Add `out` = 1 + number of rows in the same group with a larger `order` value.
 
     Equal values share a rank and leave a gap after them, as SQL RANK() with a
     descending order does. Works for groups of any size: rows are first
-    reduced to one per distinct (group, value).
+    reduced to one per distinct (group, value). The rank table is broadcast
+    back to the rows when it has at most `max_broadcast_rows` rows; otherwise
+    both sides are shuffled on (group, value).
     """
     by = [by] if isinstance(by, str) else list(by)
     counts = df.groupBy(*by, order).agg(F.count(F.lit(1)).alias("__n"))
     ranked = running_totals(counts, by, order, ["__n"], descending=True, buckets=buckets)
-    ranks = ranked.select(
-        *by, order, (F.col("cum___n") - F.col("__n") + F.lit(1)).cast("int").alias(out)
+    ranks = materialize(
+        ranked.select(*by, order, (F.col("cum___n") - F.col("__n") + F.lit(1)).cast("int").alias(out))
     )
     joined = df.alias("l").join(
-        ranks.alias("r"), _null_safe_on("l", "r", by + [order]), "inner"
+        broadcast_if_small(ranks, max_broadcast_rows).alias("r"),
+        _null_safe_on("l", "r", by + [order]),
+        "inner",
     )
     return joined.select(*[F.col(f"l.{c}") for c in df.columns], F.col(f"r.{out}"))
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators.joins import broadcast_if_small
+from quarry.operators.layout import materialize
 from quarry.operators.vectors import (
     checked_width,
     rejected_deliveries,
@@ -94,7 +95,7 @@ def gradient_allreduce_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     within bounds; a step holding most deliveries is then never shuffled.
     """
     valid = load_valid_gradients(spark, data_dir)
-    sums = step_sums(valid).select("step", F.col("grad_sum").alias("grad_total")).checkpoint()
+    sums = materialize(step_sums(valid).select("step", F.col("grad_sum").alias("grad_total")))
     joined = valid.join(broadcast_if_small(sums), "step", "inner")
     return joined.select("shard_id", "step", "worker_id", "grad", "grad_total")
 
