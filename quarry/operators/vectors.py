@@ -12,9 +12,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small
+from quarry.operators.layout import materialize
+
 _REDUCERS = {"sum": F.sum, "min": F.min, "max": F.max}
 
 
@@ -67,6 +70,56 @@ def vector_reduce(
     return df.groupBy(*by).agg(F.array(*values).alias(out or f"{col}_{fn}"), *extra)
 
 
+def with_vector_total(
+    df: DataFrame,
+    col: str,
+    width: int,
+    by: Sequence[str] = (),
+    out: str | None = None,
+    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+) -> DataFrame:
+    """Give every row the element-wise sum of `col` over its group, as an all-reduce does.
+
+    The sums are aggregated map-side, computed once, and joined back on `by`
+    (broadcast after a size check, so a group holding most rows is never
+    shuffled). With no `by`, the single total (`width` numbers) is attached as
+    a literal column, so no join is needed at all.
+    """
+    out = out or f"{col}_total"
+    totals = materialize(vector_reduce(df, col, width, by, "sum", out))
+    if not by:
+        row = totals.first()
+        values = None if row is None or row[out] is None else list(row[out])
+        if values is None:
+            return df.withColumn(out, F.lit(None).cast("array<double>"))
+        return df.withColumn(out, F.array(*[F.lit(float(v)) for v in values]))
+    joined = df.join(broadcast_if_small(totals, max_broadcast_rows), list(by), "inner")
+    return joined.select(*df.columns, out)
+
+
+def synthetic_labelled_table(
+    spark: SparkSession,
+    rows: int,
+    features: int = 50,
+    dtype: str = "float",
+    seed: int = 0,
+    partitions: int | None = None,
+) -> DataFrame:
+    """A labelled matrix of standard-normal features: row_id, features, label.
+
+    label = 1 when features[0] + features[1] > 0. Generated by Spark in
+    parallel, reproducible for a fixed seed and partition count.
+    """
+    n = partitions or spark.sparkContext.defaultParallelism
+    values = [F.randn(seed + i).cast(dtype) for i in range(features)]
+    table = spark.range(0, rows, numPartitions=n).select(
+        F.col("id").alias("row_id"), F.array(*values).alias("features")
+    )
+    return table.withColumn(
+        "label", (F.col("features")[0] + F.col("features")[1] > F.lit(0)).cast("int")
+    )
+
+
 def deduplicate(df: DataFrame, key: str) -> DataFrame:
     """One row per `key`, for inputs whose repeated keys are exact copies.
 

@@ -7,18 +7,17 @@ over the same tables, for tests.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions.measures import percentage
 from quarry.functions.trips import binary_label, modulo_key
-from quarry.operators.cleaning import trim_strings
+from quarry.operators.cleaning import class_distribution, trim_strings
 from quarry.operators.features import (
     as_array,
     category_indexes,
+    category_rates,
     feature_names,
     fit_features,
-    melt_categories,
 )
 from quarry.operators.joins import join_inner, join_inner_broadcast
 from quarry.operators.layout import rebalance
@@ -124,17 +123,6 @@ def census_labelled(spark: SparkSession, data_dir: str) -> DataFrame:
 CENSUS_LABELLED_SQL = _LABELLED_CTE + " SELECT record_id, income, label FROM labelled"
 
 
-def class_distribution(df: DataFrame, label: str) -> DataFrame:
-    """count and percentage (of all rows, 2 places) per label value, null included.
-
-    The total comes from a window over the grouped result, which has one row
-    per label value.
-    """
-    counts = df.groupBy(label).agg(F.count(F.lit(1)).alias("count"))
-    total = F.sum("count").over(Window.partitionBy())
-    return counts.select(label, "count", percentage(F.col("count"), total).alias("percentage"))
-
-
 def income_class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records per income label and each label's share of all records."""
     return class_distribution(load_labelled(spark, data_dir), "label")
@@ -189,19 +177,6 @@ def census_category_indexes(spark: SparkSession, data_dir: str) -> DataFrame:
 CENSUS_CATEGORY_INDEXES_SQL = _INDEX_CTE + " SELECT column_name, value, frequency, value_index FROM idx"
 
 
-def category_rates(df: DataFrame, cols, label: str = "label") -> DataFrame:
-    """Per (column_name, value): records, positives and the positive percentage."""
-    counts = (
-        melt_categories(df, cols, [label])
-        .groupBy("column_name", "value")
-        .agg(
-            F.count(F.lit(1)).alias("num_records"),
-            F.count(F.when(F.col(label) == 1, F.lit(1))).alias("num_positive"),
-        )
-    )
-    return counts.withColumn("positive_pct", percentage("num_positive", "num_records"))
-
-
 def income_rate_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records and share of high incomes for every value of every categorical column."""
     return category_rates(load_labelled(spark, data_dir), CENSUS_CATEGORICAL)

@@ -10,14 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators.joins import broadcast_if_small
-from quarry.operators.layout import materialize
 from quarry.operators.vectors import (
     checked_width,
     rejected_deliveries,
     round_elements,
     valid_deliveries,
     vector_reduce,
+    with_vector_total,
 )
 from quarry.plans.duckdb_sql import round_text
 from quarry.sources.files import read_table
@@ -90,14 +89,14 @@ GROUP BY step
 def gradient_allreduce_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid distinct delivery with its step's element-wise gradient sum.
 
-    The per-step sums are written to the checkpoint folder (which also cuts
-    their lineage), and broadcast to the deliveries when their row count is
-    within bounds; a step holding most deliveries is then never shuffled.
+    The per-step sums are computed once (checkpointed, which also cuts their
+    lineage) and broadcast to the deliveries when their row count is within
+    bounds, so a step holding most deliveries is never shuffled.
     """
     valid = load_valid_gradients(spark, data_dir)
-    sums = materialize(step_sums(valid).select("step", F.col("grad_sum").alias("grad_total")))
-    joined = valid.join(broadcast_if_small(sums), "step", "inner")
-    return joined.select("shard_id", "step", "worker_id", "grad", "grad_total")
+    return with_vector_total(valid, "grad", GRADIENT_WIDTH, ["step"], "grad_total").select(
+        "shard_id", "step", "worker_id", "grad", "grad_total"
+    )
 
 
 GRADIENT_ALLREDUCE_ROWS_SQL = _VALID_CTE + _POSITIONS_CTE + """

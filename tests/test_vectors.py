@@ -52,3 +52,21 @@ def test_allreduce_rows_share_their_step_total(spark, sf001):
     for r in rows:
         per_step.setdefault(r.step, set()).add(tuple(r.grad_total))
     assert all(len(v) == 1 for v in per_step.values())
+
+
+def test_vector_total_per_group_and_overall(spark):
+    df = spark.createDataFrame([("a", [1.0, 2.0]), ("a", [3.0, 4.0]), ("b", [5.0, -1.0])], "g string, v array<double>")
+    by_group = {(r.g, tuple(r.v)): list(r.v_total) for r in V.with_vector_total(df, "v", 2, ["g"]).collect()}
+    assert by_group == {("a", (1.0, 2.0)): [4.0, 6.0], ("a", (3.0, 4.0)): [4.0, 6.0], ("b", (5.0, -1.0)): [5.0, -1.0]}
+    overall = {list(r.v_total) == [9.0, 5.0] for r in V.with_vector_total(df, "v", 2).collect()}
+    assert overall == {True}
+
+
+def test_synthetic_table_is_reproducible_and_labelled_by_rule(spark):
+    a = V.synthetic_labelled_table(spark, 500, 5, seed=3, partitions=4)
+    b = V.synthetic_labelled_table(spark, 500, 5, seed=3, partitions=4)
+    assert spark_rows(a) == spark_rows(b)
+    rows = a.collect()
+    assert len(rows) == 500 and all(len(r.features) == 5 for r in rows)
+    assert all(r.label == int(r.features[0] + r.features[1] > 0) for r in rows)
+    assert dict(a.dtypes)["features"] == "array<float>"
