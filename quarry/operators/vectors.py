@@ -130,8 +130,13 @@ def deduplicate(df: DataFrame, key: str) -> DataFrame:
 
 
 def valid_deliveries(df: DataFrame, col: str = "grad", width: int = 16, key: str = "shard_id") -> DataFrame:
-    """Distinct deliveries whose vector is valid."""
-    return deduplicate(df, key).where(is_valid_vector(col, width))
+    """Distinct deliveries whose vector is valid.
+
+    Repeats are identical copies, so the validity filter runs before the
+    deduplication shuffle (Spark cannot move it there itself, as it reads a
+    non-key column) and invalid rows are never shuffled.
+    """
+    return deduplicate(df.where(is_valid_vector(col, width)), key)
 
 
 def rejected_deliveries(
@@ -143,11 +148,8 @@ def rejected_deliveries(
 ) -> DataFrame:
     """Distinct deliveries set aside, with `keep` columns and the reason."""
     reason = invalid_reason(col, width)
-    return (
-        deduplicate(df, key)
-        .where(reason.isNotNull())
-        .select(*keep, reason.alias("reason"))
-    )
+    rejected = df.where(reason.isNotNull()).select(*dict.fromkeys([*keep, key]), reason.alias("reason"))
+    return deduplicate(rejected, key).select(*keep, "reason")
 
 
 def round_elements(col: str | Column, places: int) -> Column:

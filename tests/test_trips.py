@@ -133,3 +133,13 @@ def test_trip_jobs_match_duckdb(spark, sf001, name, job, sql):
 def test_trip_jobs_match_duckdb_on_odd_rows(spark, odd_dir, name):
     job, sql = getattr(jobs, name), getattr(jobs, name.upper() + "_SQL")
     assert spark_rows(job(spark, odd_dir)) == duck_rows(duck(odd_dir), sql)
+
+
+def test_running_total_windows_are_split_by_value_bucket(spark):
+    from quarry.operators.ranking import running_totals
+
+    df = spark.createDataFrame([("hot", float(i), 1) for i in range(100)], "g string, v double, n long")
+    specs = [line for line in plan_text(running_totals(df, ["g"], "v", ["n"])).splitlines() if "windowspecdefinition" in line]
+    assert specs
+    # The in-bucket sums partition by (group, bucket); only the small bucket totals window by group alone.
+    assert any("windowspecdefinition(g#" in s.replace(" ", "") and "__bucket" in s.split("windowspecdefinition")[1].split(",")[1] for s in specs)
