@@ -270,7 +270,7 @@ def income_logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFram
     train, _ = _keyed_sides(spark, data_dir)
     model = fit_pipeline(train, CENSUS_CATEGORICAL, CENSUS_NUMERIC, logistic_classifier(20, 0.01))
     # Slot names live on the assembled vector; scaling keeps the slots but not the names.
-    names = feature_names(model.transform(train.limit(1)), "raw_features")
+    names = feature_names(model.transform(train), "raw_features")
     lr = model.stages[-1]
     rows = [(i, names[i] if i < len(names) else f"slot_{i}", float(v)) for i, v in enumerate(lr.coefficients)]
     rows.append((-1, "intercept", float(lr.intercept)))
