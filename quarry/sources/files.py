@@ -85,6 +85,21 @@ def write_partitioned_parquet(df: DataFrame, path: str, by: str | Sequence[str])
     df.write.mode("overwrite").partitionBy(*by).parquet(path)
 
 
+def write_csv(df: DataFrame, path: str, header: bool = True, quote_all: bool = False) -> None:
+    """Replace `path` with CSV part files written in parallel, one per partition.
+
+    Spaces around values are written as they are.
+    """
+    (
+        df.write.mode("overwrite")
+        .option("header", header)
+        .option("quoteAll", quote_all)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
+
+
 def write_single_csv(
     df: DataFrame, path: str, header: bool = True, quote_all: bool = False
 ) -> None:

@@ -33,7 +33,7 @@ def test_declared_csv_schema_binds_by_position_and_nulls_bad_cells(spark, tmp_pa
 def test_census_text_inference(spark, sf001, tmp_path):
     records = census.load_census(spark, sf001)
     path = str(tmp_path / "census")
-    IO.write_single_csv(records, path, header=False)
+    IO.write_csv(records.repartition(3), path, header=False)
     back = census.census_csv_read(spark, path)
     assert back.schema.simpleString() == records.schema.simpleString()
     assert spark_rows(back) == spark_rows(records)
