@@ -29,8 +29,13 @@ def load_gradients(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "gradient_shards")
 
 
-def load_valid_gradients(spark: SparkSession, data_dir: str) -> DataFrame:
-    return valid_deliveries(load_gradients(spark, data_dir), "grad", GRADIENT_WIDTH)
+def load_valid_gradients(spark: SparkSession, data_dir: str, rejects_path: str | None = None) -> DataFrame:
+    """Valid distinct deliveries; when `rejects_path` is given, the invalid ones
+    (shard_id, step, worker_id, reason) are first written there as Parquet."""
+    deliveries = load_gradients(spark, data_dir)
+    if rejects_path is not None:
+        rejected_deliveries(deliveries, "grad", GRADIENT_WIDTH).write.mode("overwrite").parquet(rejects_path)
+    return valid_deliveries(deliveries, "grad", GRADIENT_WIDTH)
 
 
 def step_sums(valid: DataFrame) -> DataFrame:
@@ -51,9 +56,9 @@ valid AS (
 """
 
 
-def gradient_sum_by_step(spark: SparkSession, data_dir: str) -> DataFrame:
+def gradient_sum_by_step(spark: SparkSession, data_dir: str, rejects_path: str | None = None) -> DataFrame:
     """Per training step: distinct valid deliveries and their element-wise gradient sum."""
-    return step_sums(load_valid_gradients(spark, data_dir))
+    return step_sums(load_valid_gradients(spark, data_dir, rejects_path))
 
 
 # Per-position reductions in DuckDB: unnest with the position, reduce, re-list in order.
@@ -71,9 +76,9 @@ GROUP BY p.step, n.num_shards
 """
 
 
-def gradient_min_max_by_step(spark: SparkSession, data_dir: str) -> DataFrame:
+def gradient_min_max_by_step(spark: SparkSession, data_dir: str, rejects_path: str | None = None) -> DataFrame:
     """Per training step: element-wise minimum and maximum of the valid gradients."""
-    valid = load_valid_gradients(spark, data_dir)
+    valid = load_valid_gradients(spark, data_dir, rejects_path)
     mins = [F.min(F.col("grad")[i]) for i in range(GRADIENT_WIDTH)]
     maxs = [F.max(F.col("grad")[i]) for i in range(GRADIENT_WIDTH)]
     return valid.groupBy("step").agg(F.array(*mins).alias("grad_min"), F.array(*maxs).alias("grad_max"))
@@ -86,14 +91,14 @@ GROUP BY step
 """
 
 
-def gradient_allreduce_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def gradient_allreduce_rows(spark: SparkSession, data_dir: str, rejects_path: str | None = None) -> DataFrame:
     """Every valid distinct delivery with its step's element-wise gradient sum.
 
     The per-step sums are computed once (checkpointed, which also cuts their
     lineage) and broadcast to the deliveries when their row count is within
     bounds, so a step holding most deliveries is never shuffled.
     """
-    valid = load_valid_gradients(spark, data_dir)
+    valid = load_valid_gradients(spark, data_dir, rejects_path)
     return with_vector_total(valid, "grad", GRADIENT_WIDTH, ["step"], "grad_total").select(
         "shard_id", "step", "worker_id", "grad", "grad_total"
     )
@@ -108,11 +113,11 @@ SELECT v.shard_id, v.step, v.worker_id, v.grad, t.grad_total FROM valid v JOIN t
 """
 
 
-def gradient_total_all_steps(spark: SparkSession, data_dir: str) -> DataFrame:
+def gradient_total_all_steps(spark: SparkSession, data_dir: str, rejects_path: str | None = None) -> DataFrame:
     """Element-wise sum of every valid distinct delivery; num_shards 0 and a null sum
     when there is none."""
     totals = vector_reduce(
-        load_valid_gradients(spark, data_dir), "grad", GRADIENT_WIDTH, (), "sum", "grad_sum",
+        load_valid_gradients(spark, data_dir, rejects_path), "grad", GRADIENT_WIDTH, (), "sum", "grad_sum",
         extra=[F.count(F.lit(1)).alias("num_shards")],
     )
     return totals.select(

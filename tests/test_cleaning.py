@@ -45,6 +45,7 @@ def test_filter_audit_percentage(spark):
 
 
 def test_trim_strings_removes_spaces_only(spark):
+    # Made-up census-style values with padding and a tab.
     df = spark.createDataFrame([(1, "  Private ", "\tState-gov ")], "id int, a string, b string")
     got = C.trim_strings(df).first()
     assert (got.id, got.a, got.b) == (1, "Private", "\tState-gov")

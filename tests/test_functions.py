@@ -47,6 +47,7 @@ def test_weekend_and_airport_flags(spark):
 
 
 def test_binary_label_is_exact_after_trimming(spark):
+    # Made-up income texts, including a later-release spelling with a period.
     df = spark.createDataFrame([(" >50K",), (">50K.",), (None,), (" <=50K",)], "income string")
     got = df.select(TF.binary_label(F.trim("income"))).collect()
     assert [r[0] for r in got] == [1, 0, None, 0]

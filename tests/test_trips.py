@@ -11,6 +11,7 @@ from quarry.plans import trips as jobs
 from quarry.sources.schemas import TRIP_SCHEMA
 
 
+# Trips and zones below are made up for the tests.
 def _trip(trip_id, pu, do=1, fare=10.0, dist=2.0, tip=1.0, total=None, pax=1.0, hour=10):
     values = dict.fromkeys(TRIP_SCHEMA.fieldNames())
     values.update(

@@ -70,3 +70,12 @@ def test_synthetic_table_is_reproducible_and_labelled_by_rule(spark):
     assert len(rows) == 500 and all(len(r.features) == 5 for r in rows)
     assert all(r.label == int(r.features[0] + r.features[1] > 0) for r in rows)
     assert dict(a.dtypes)["features"] == "array<float>"
+
+
+def test_batch_jobs_can_set_aside_rejects(spark, odd_dir, tmp_path):
+    path = str(tmp_path / "rejects")
+    sums = jobs.gradient_sum_by_step(spark, odd_dir, rejects_path=path)
+    assert spark_rows(sums) == spark_rows(jobs.gradient_sum_by_step(spark, odd_dir))
+    written = spark.read.parquet(path)
+    assert spark_rows(written) == spark_rows(jobs.gradient_rejected_deliveries(spark, odd_dir))
+    assert written.count() > 0
