@@ -33,9 +33,12 @@ def lookup_left(
 
     A bounded lookup is broadcast, so the fact side is never shuffled (and a
     hot key on the fact side costs nothing extra). Duplicate lookup keys would
-    multiply fact rows; lookups are expected to be unique on `on`.
+    multiply fact rows; lookups are expected to be unique on `on`. The fact
+    columns keep their order, followed by the lookup's other columns.
     """
-    return fact.join(broadcast_if_small(dim, max_broadcast_rows), on, "left")
+    keys = [on] if isinstance(on, str) else list(on)
+    joined = fact.join(broadcast_if_small(dim, max_broadcast_rows), keys, "left")
+    return joined.select(*fact.columns, *[c for c in dim.columns if c not in keys])
 
 
 def join_inner(

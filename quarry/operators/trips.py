@@ -44,13 +44,14 @@ from quarry.functions.trips import (
     tip_pct,
 )
 from quarry.operators.cleaning import (
+    exclude_values,
     fill_defaults,
     filter_above,
     filter_valid_lenient,
     filter_valid_strict,
     rename_for_role,
 )
-from quarry.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small
+from quarry.operators.joins import DEFAULT_BROADCAST_ROWS, lookup_left
 from quarry.operators.ranking import top_k, top_per_group, with_group_average
 from quarry.sources.lookups import sql_over_views
 
@@ -92,11 +93,7 @@ def with_zone(
     The zone lookup is broadcast after a size check, so trips are never
     shuffled for the lookup and a hot pickup zone costs nothing extra.
     """
-    dim = rename_for_role(zones, role)
-    key = role["LocationID"]
-    joined = trips.join(broadcast_if_small(dim, max_broadcast_rows), key, "left")
-    added = [c for c in dim.columns if c != key]
-    return joined.select(*trips.columns, *added)
+    return lookup_left(trips, rename_for_role(zones, role), role["LocationID"], max_broadcast_rows)
 
 
 def enriched_strict(trips: DataFrame) -> DataFrame:
@@ -275,9 +272,7 @@ def top_trips_per_borough(
     The rank filter runs as a per-partition limit before the shuffle; the
     average is aggregated separately and broadcast back (one row per borough).
     """
-    eligible = clean.where(
-        ~F.col("pickup_borough").isin(list(excluded)) & (F.col("fare_amount") > F.lit(0))
-    )
+    eligible = filter_above(exclude_values(clean, "pickup_borough", excluded), "fare_amount", 0)
     ranked = top_per_group(eligible, "pickup_borough", "total_amount", n, "rank_in_borough")
     averages = eligible.groupBy("pickup_borough").agg(
         exact_mean("fare_amount").alias("borough_avg_fare")
