@@ -117,3 +117,33 @@ def test_model_stages_and_coefficients(spark, sf001):
     coefs = jobs.income_logistic_coefficients(spark, sf001).collect()
     assert coefs[-1].term == "intercept"
     assert len({c.term for c in coefs}) == len(coefs)
+
+
+def test_coefficients_reproduce_the_scores(spark, sf001):
+    import math
+
+    from quarry.operators.features import as_array
+    from quarry.sources.schemas import CENSUS_CATEGORICAL, CENSUS_NUMERIC
+
+    coefs = jobs.income_logistic_coefficients(spark, sf001).orderBy("term_index").collect()
+    intercept = coefs[0].coefficient
+    weights = [c.coefficient for c in coefs[1:]]
+    train, test = jobs._keyed_sides(spark, sf001)
+    model = MO.fit_pipeline(train, CENSUS_CATEGORICAL, CENSUS_NUMERIC, MO.logistic_classifier(20, 0.01))
+    scored = model.transform(test).select(
+        "record_id", as_array("features").alias("x"), MO.positive_probability().alias("p")).collect()
+    for row in scored:
+        margin = intercept + sum(w * x for w, x in zip(weights, row.x))
+        assert math.isclose(1 / (1 + math.exp(-margin)), row.p, rel_tol=1e-9, abs_tol=1e-12)
+
+
+def test_model_comparison_from_text_records(spark, sf01, tmp_path):
+    from quarry.sources.files import write_csv
+
+    path = str(tmp_path / "census")
+    write_csv(jobs.load_census(spark, sf01), path, header=False)
+    rows = {r.model: r for r in jobs.compare_income_models(spark, path).collect()}
+    assert set(rows) == {"logistic_regression", "random_forest"}
+    assert all(r.auc_roc >= 0.82 and 0 < r.auc_pr <= 1 for r in rows.values())
+    winner = max(rows.values(), key=lambda r: (r.auc_roc, r.model == "logistic_regression"))
+    assert [m for m, r in rows.items() if r.best] == [winner.model]
