@@ -35,7 +35,8 @@ def trip_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int
 
 def _replace_table(path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        # The complete result has one row per output group, so one file suffices.
+        batch.coalesce(1).write.mode("overwrite").parquet(path)
 
     return write
 
