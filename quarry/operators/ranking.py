@@ -123,8 +123,9 @@ def running_totals(
         *[F.coalesce(F.sum(f"__tot_{m}").over(earlier), F.lit(0)).alias(f"__off_{m}") for m in measures],
     )
 
+    # At most (groups x buckets) offset rows: broadcast them when that is small.
     joined = with_inner.alias("l").join(
-        offsets.alias("r"),
+        broadcast_if_small(offsets).alias("r"),
         _null_safe_on("l", "r", by) & (F.col(f"l.{_BUCKET}") == F.col(f"r.{_BUCKET}")),
         "inner",
     )
