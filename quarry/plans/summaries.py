@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from quarry.operators import trips as T
-from quarry.operators.layout import cached
+from quarry.operators.layout import cached, materialize
 from quarry.sources.files import (
     read_csv_declared,
     read_parquet,
@@ -50,23 +50,26 @@ def run_borough_trip_summary(
 ) -> DataFrame:
     """Compute the borough and trip-length summary and write it as Parquet and CSV.
 
-    Both outputs are replaced. The summary is computed once: the CSV and the
-    returned DataFrame are read back from the small Parquet output, which
-    also cuts the lineage to the trip scan. Rows come back ordered by
-    borough, then revenue descending.
+    Both outputs are replaced. The summary is computed once and checkpointed
+    (see `materialize`); both writes and the returned DataFrame read that
+    copy, so the trip scan runs once and its lineage is cut. Rows come back
+    ordered by borough, then revenue descending.
     """
     trips = read_parquet(spark, trips_path)
     zones = read_csv_declared(spark, zones_csv_path, ZONE_SCHEMA)
-    summary = T.borough_summary(T.clean_trips(trips, zones))
+    summary = materialize(T.borough_summary(T.clean_trips(trips, zones)))
     write_partitioned_parquet(summary, parquet_out, "pickup_borough")
-    written = read_borough_summary_all(spark, parquet_out)
-    ordered = written.orderBy("pickup_borough", F.col("total_revenue").desc())
+    ordered = summary.orderBy("pickup_borough", F.col("total_revenue").desc())
     write_single_csv(ordered, csv_out)
     return ordered
 
 
 def read_borough_summary_all(spark: SparkSession, parquet_path: str) -> DataFrame:
-    """The whole partitioned summary, with the partition column typed and in place."""
+    """The whole partitioned summary, with the partition column typed and in place.
+
+    Partition folders cannot tell an empty borough name from a missing one, so
+    an empty name reads back as null.
+    """
     df = spark.read.schema(SUMMARY_SCHEMA).parquet(parquet_path)
     return df.select(*SUMMARY_SCHEMA.fieldNames())
 
