@@ -129,3 +129,31 @@ def category_rates(df: DataFrame, cols, label: str = "label") -> DataFrame:
         )
     )
     return counts.withColumn("positive_pct", percentage("num_positive", "num_records"))
+
+
+def numeric_profile(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Per integer column: column_name, count, mean and sample standard deviation.
+
+    These are the statistics a scaler fits. The sums of values and of squares
+    are exact (decimal integers), so the result does not depend on the order
+    rows are added in; each statistic is one final division (and square root).
+    Columns must hold integers.
+    """
+    big = "decimal(38,0)"
+    melted = df.unpivot([], [c for c in cols], "column_name", "value").where(F.col("value").isNotNull())
+    sums = melted.groupBy("column_name").agg(
+        F.count(F.lit(1)).alias("count"),
+        F.sum(F.col("value").cast(big)).alias("s1"),
+        F.sum((F.col("value").cast(big) * F.col("value").cast(big))).alias("s2"),
+    )
+    n = F.col("count").cast(big)
+    spread = (n * F.col("s2") - F.col("s1") * F.col("s1")).cast("double")
+    return sums.select(
+        "column_name",
+        "count",
+        (F.col("s1").cast("double") / F.col("count").cast("double")).alias("mean"),
+        F.when(
+            F.col("count") > 1,
+            F.sqrt(spread / (F.col("count").cast("double") * (F.col("count") - 1).cast("double"))),
+        ).alias("stddev"),
+    )

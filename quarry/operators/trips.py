@@ -155,6 +155,15 @@ def hourly_profile(enriched: DataFrame) -> DataFrame:
     )
 
 
+def hourly_revenue_by_borough(clean: DataFrame) -> DataFrame:
+    """Trips, revenue and average fare per (pickup_borough, pickup_hour)."""
+    return (
+        clean.groupBy("pickup_borough", "pickup_hour")
+        .agg(*trip_measures("num_trips", "total_revenue", "avg_fare"))
+        .orderBy("pickup_borough", "pickup_hour")
+    )
+
+
 def weekend_hourly_profile(enriched: DataFrame) -> DataFrame:
     """num_trips and avg_fare per (is_weekend, pickup_hour)."""
     return (

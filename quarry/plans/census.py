@@ -18,6 +18,7 @@ from quarry.operators.features import (
     category_rates,
     feature_names,
     fit_features,
+    numeric_profile,
 )
 from quarry.operators.joins import join_inner, join_inner_broadcast
 from quarry.operators.layout import rebalance
@@ -193,6 +194,22 @@ FROM (SELECT column_name, value, count(*) AS num_records, count(*) FILTER (WHERE
 # ---------------------------------------------------------------- features
 
 
+def census_numeric_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, mean and sample standard deviation of every numeric census column."""
+    return numeric_profile(load_census(spark, data_dir), CENSUS_NUMERIC)
+
+
+CENSUS_NUMERIC_PROFILE_SQL = " UNION ALL ".join(
+    f"""SELECT '{c}' AS column_name, count({c}) AS count,
+       CAST(sum(CAST({c} AS HUGEINT)) AS DOUBLE) / CAST(count({c}) AS DOUBLE) AS mean,
+       CASE WHEN count({c}) > 1 THEN sqrt(
+         CAST(count({c}) * sum(CAST({c} AS HUGEINT) * {c}) - sum(CAST({c} AS HUGEINT)) * sum(CAST({c} AS HUGEINT)) AS DOUBLE)
+         / (CAST(count({c}) AS DOUBLE) * CAST(count({c}) - 1 AS DOUBLE))) END AS stddev
+FROM census_income"""
+    for c in CENSUS_NUMERIC
+)
+
+
 def census_raw_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Indicator blocks of every categorical column, then the numeric columns.
 

@@ -273,6 +273,18 @@ FROM enriched GROUP BY is_weekend, pickup_hour
 """
 
 
+def hourly_revenue_by_borough(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips, revenue and average fare per pickup borough and pickup hour over clean trips."""
+    return T.hourly_revenue_by_borough(load_clean(spark, data_dir))
+
+
+HOURLY_REVENUE_BY_BOROUGH_SQL = _STAGES_SQL + f"""
+SELECT pickup_borough, pickup_hour, count(*) AS num_trips, {sum2('total_amount')} AS total_revenue,
+       {mean2('fare_amount')} AS avg_fare
+FROM clean GROUP BY pickup_borough, pickup_hour ORDER BY pickup_borough, pickup_hour
+"""
+
+
 def revenue_by_pickup_borough(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips, revenue and average tip per pickup borough before defaults (null group kept)."""
     return T.revenue_by_borough(T.joined_strict(load_trips(spark, data_dir), load_zones(spark, data_dir)))

@@ -147,3 +147,17 @@ def test_model_comparison_from_text_records(spark, sf01, tmp_path):
     assert all(r.auc_roc >= 0.82 and 0 < r.auc_pr <= 1 for r in rows.values())
     winner = max(rows.values(), key=lambda r: (r.auc_roc, r.model == "logistic_regression"))
     assert [m for m, r in rows.items() if r.best] == [winner.model]
+
+
+def test_numeric_profile_matches_numpy(spark, sf001):
+    import numpy as np
+
+    from quarry.sources.schemas import CENSUS_NUMERIC
+
+    records = jobs.load_census(spark, sf001).select(*CENSUS_NUMERIC).toPandas()
+    got = {r.column_name: r for r in jobs.census_numeric_profile(spark, sf001).collect()}
+    for c in CENSUS_NUMERIC:
+        values = records[c].to_numpy(dtype="float64")
+        assert got[c]["count"] == len(values)
+        assert np.isclose(got[c].mean, values.mean(), rtol=1e-12)
+        assert np.isclose(got[c].stddev, values.std(ddof=1), rtol=1e-9)
