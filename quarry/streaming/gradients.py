@@ -34,14 +34,21 @@ def gradient_stream(spark: SparkSession, source_dir: str, max_files_per_trigger:
 
 def _write_batch(out_dir: str, width: int):
     def write(batch: DataFrame, batch_id: int) -> None:
-        partials = vector_reduce(
-            batch.where(is_valid_vector("grad", width)), "grad", width, ["step"], "sum", "grad_sum",
-            extra=[F.count(F.lit(1)).alias("num_shards")],
-        )
-        partials.write.mode("overwrite").parquet(f"{out_dir}/partials/batch={batch_id}")
-        reason = invalid_reason("grad", width)
-        rejects = batch.where(reason.isNotNull()).select("shard_id", "step", "worker_id", reason.alias("reason"))
-        rejects.write.mode("overwrite").parquet(f"{out_dir}/rejects/batch={batch_id}")
+        # Two outputs read the batch: keep it so the batch plan runs once.
+        batch.persist()
+        try:
+            partials = vector_reduce(
+                batch.where(is_valid_vector("grad", width)), "grad", width, ["step"], "sum", "grad_sum",
+                extra=[F.count(F.lit(1)).alias("num_shards")],
+            )
+            partials.write.mode("overwrite").parquet(f"{out_dir}/partials/batch={batch_id}")
+            reason = invalid_reason("grad", width)
+            rejects = batch.where(reason.isNotNull()).select(
+                "shard_id", "step", "worker_id", reason.alias("reason")
+            )
+            rejects.write.mode("overwrite").parquet(f"{out_dir}/rejects/batch={batch_id}")
+        finally:
+            batch.unpersist()
 
     return write
 
