@@ -67,7 +67,7 @@ def range_bucket(value: str | Column, bounds: Sequence[float]) -> Column:
 def value_bounds(df: DataFrame, col: str, buckets: int) -> list[float]:
     """Approximate quantile cut points of `col`, deduplicated and ascending.
 
-    At most `buckets - 1` numbers come back to the driver, whatever the input size.
+    At most `buckets - 1` numbers come back to the Spark driver, whatever the input size.
     """
     if buckets <= 1:
         return []

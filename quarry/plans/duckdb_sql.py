@@ -1,6 +1,6 @@
-"""Building blocks for the DuckDB reference queries that test the jobs.
+"""Building blocks for the DuckDB check queries that test the jobs.
 
-The reference queries restate each job's result in DuckDB's SQL dialect over
+The check queries restate each job's result in DuckDB's SQL dialect over
 the same Parquet tables, so tests can compare two engines. These helpers give
 DuckDB the same arithmetic as the jobs: sums in whole cents, half-up rounding
 of exact quotients, and Spark's rounding of a double through its decimal text.
