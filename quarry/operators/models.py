@@ -122,20 +122,20 @@ def compare_models(
     `best` for the highest auc_roc (ties go to `prefer`, else to the first model).
     """
     spark = train.sparkSession
-    train = spread(train)
-    features = fit_features(train, categorical, numeric)
     results = []
-    with cached(features.transform(train).select("features", "label")) as fitted_train, cached(
-        features.transform(test).select("features", "label")
-    ) as fitted_test:
-        for name, classifier in classifiers.items():
-            model = classifier.fit(fitted_train)
-            scored = model.transform(fitted_test).select(
-                positive_probability().alias("score"), F.col("label").cast("double").alias("label")
-            )
-            results.append(
-                (name, area_under(scored, "areaUnderROC"), area_under(scored, "areaUnderPR"))
-            )
+    with cached(spread(train)) as rows:
+        features = fit_features(rows, categorical, numeric)
+        with cached(features.transform(rows).select("features", "label")) as fitted_train, cached(
+            features.transform(test).select("features", "label")
+        ) as fitted_test:
+            for name, classifier in classifiers.items():
+                model = classifier.fit(fitted_train)
+                scored = model.transform(fitted_test).select(
+                    positive_probability().alias("score"), F.col("label").cast("double").alias("label")
+                )
+                results.append(
+                    (name, area_under(scored, "areaUnderROC"), area_under(scored, "areaUnderPR"))
+                )
     names = [r[0] for r in results]
     preferred = prefer if prefer in names else names[0]
     top = max(r[1] for r in results)
