@@ -25,7 +25,7 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def curve_counts(df: DataFrame, score: str | Column, label: str | Column, buckets: int = 64) -> DataFrame:
+def curve_counts(df: DataFrame, score: str | Column, label: str | Column, buckets: int | None = None) -> DataFrame:
     """One row per distinct score: pos, neg, and cum_pos, cum_neg = counts scoring >= it.
 
     Rows with a null score or label are left out; any non-zero label is positive.
@@ -42,7 +42,7 @@ def curve_counts(df: DataFrame, score: str | Column, label: str | Column, bucket
     return running_totals(counts, [], "score", ["pos", "neg"], descending=True, buckets=buckets)
 
 
-def auc_roc_exact(df: DataFrame, score: str | Column, label: str | Column, buckets: int = 64) -> DataFrame:
+def auc_roc_exact(df: DataFrame, score: str | Column, label: str | Column, buckets: int | None = None) -> DataFrame:
     """One row, auc_roc: trapezoidal area under the ROC curve over every distinct score.
 
     The curve runs from (0, 0) through one point per distinct score to (1, 1).
@@ -62,7 +62,7 @@ def auc_roc_exact(df: DataFrame, score: str | Column, label: str | Column, bucke
     )
 
 
-def auc_pr_exact(df: DataFrame, score: str | Column, label: str | Column, buckets: int = 64) -> DataFrame:
+def auc_pr_exact(df: DataFrame, score: str | Column, label: str | Column, buckets: int | None = None) -> DataFrame:
     """One row, auc_pr: trapezoidal area under the precision-recall curve.
 
     One point per distinct score, in descending order; the curve starts at

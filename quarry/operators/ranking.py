@@ -64,6 +64,33 @@ def range_bucket(value: str | Column, bounds: Sequence[float]) -> Column:
     return F.when(v.isNull(), F.lit(-1)).otherwise(_search(v, list(bounds), 0, len(bounds)))
 
 
+# Above this many cut points, buckets are assigned by Spark ML's Bucketizer (a
+# binary search in the JVM) instead of a tree of comparisons in generated code.
+_TREE_LIMIT = 64
+
+
+def with_range_bucket(df: DataFrame, value: str, bounds: Sequence[float], out: str) -> DataFrame:
+    """Add `out` = `range_bucket(value, bounds)` as an int column."""
+    bounds = list(bounds)
+    if len(bounds) <= _TREE_LIMIT:
+        return df.withColumn(out, range_bucket(F.col(value).cast("double"), bounds))
+    from pyspark.ml.feature import Bucketizer
+
+    tmp_in, tmp_out = f"{out}__in", f"{out}__raw"
+    splits = [float("-inf")] + bounds + [float("inf")]
+    staged = df.withColumn(tmp_in, F.coalesce(F.col(value).cast("double"), F.lit(0.0)))
+    # NaN lands in the extra bucket after the last one, as it sorts above +inf.
+    bucketed = Bucketizer(splits=splits, inputCol=tmp_in, outputCol=tmp_out, handleInvalid="keep").transform(staged)
+    return bucketed.withColumn(
+        out, F.when(F.col(value).isNull(), F.lit(-1)).otherwise(F.col(tmp_out).cast("int"))
+    ).drop(tmp_in, tmp_out)
+
+
+def default_buckets(df: DataFrame) -> int:
+    """Four buckets per core of the cluster, and at least 64."""
+    return max(64, 4 * df.sparkSession.sparkContext.defaultParallelism)
+
+
 def value_bounds(df: DataFrame, col: str, buckets: int) -> list[float]:
     """Approximate quantile cut points of `col`, deduplicated and ascending.
 
@@ -90,7 +117,7 @@ def running_totals(
     order: str,
     measures: Sequence[str],
     descending: bool = True,
-    buckets: int = 64,
+    buckets: int | None = None,
     prefix: str = "cum_",
 ) -> DataFrame:
     """Add `prefix + m` = running sum of each measure within `by`, in `order`.
@@ -100,11 +127,13 @@ def running_totals(
     come first ascending and last descending). Input is typically one row per
     (group, value); it works on any input. The input is read three times
     (cut points, in-bucket sums, bucket totals), so it is materialized once.
+    `order` must be numeric. `buckets` defaults to four per core of the
+    cluster, so each window task holds a small slice of even the largest group.
     """
     by = list(by)
     df = materialize(df)
-    bounds = value_bounds(df, order, buckets)
-    bucketed = df.withColumn(_BUCKET, range_bucket(F.col(order).cast("double"), bounds))
+    bounds = value_bounds(df, order, buckets or default_buckets(df))
+    bucketed = with_range_bucket(df, order, bounds, _BUCKET)
 
     key = F.col(order).desc() if descending else F.col(order).asc()
     inner = Window.partitionBy(*by, _BUCKET).orderBy(key)
@@ -140,7 +169,7 @@ def rank_in_group(
     by: str | Sequence[str],
     order: str,
     out: str = "rank",
-    buckets: int = 64,
+    buckets: int | None = None,
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """Add `out` = 1 + number of rows in the same group with a larger `order` value.

@@ -57,3 +57,13 @@ def test_running_totals_match_a_window(spark, descending):
     key = F.col("v").desc() if descending else F.col("v").asc()
     brute = df.withColumn("cum_m", F.sum("m").over(Window.partitionBy("g").orderBy(key)))
     assert spark_rows(got) == spark_rows(brute.select(got.columns))
+
+
+@pytest.mark.parametrize("buckets", [3, 200])
+def test_running_totals_with_tree_and_bucketizer_buckets(spark, buckets):
+    # 200 cut points go through the Bucketizer path, 3 through the comparison tree.
+    rows = [("g", float((i * 37) % 997), 1) for i in range(3000)] + [("g", float("nan"), 7), ("g", None, 2)]
+    df = spark.createDataFrame(rows, "g string, v double, m long")
+    got = running_totals(df, ["g"], "v", ["m"], descending=True, buckets=buckets)
+    brute = df.withColumn("cum_m", F.sum("m").over(Window.partitionBy("g").orderBy(F.col("v").desc())))
+    assert spark_rows(got) == spark_rows(brute.select(got.columns))
