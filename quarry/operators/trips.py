@@ -230,8 +230,9 @@ ORDER BY pickup_borough, total_revenue DESC
 def known_borough_breakdown(spark: SparkSession, clean: DataFrame, zones: DataFrame) -> DataFrame:
     """Per known pickup borough and trip length: trips, revenue, fare and tip.
 
-    Written as SQL over the named views `trips` and `zones`; ordered by
-    borough, then revenue descending.
+    Written as SQL over the named views `trips` and `zones` (replacing any
+    temporary views of those names in the session); ordered by borough, then
+    revenue descending.
     """
     return sql_over_views(spark, KNOWN_BOROUGH_BREAKDOWN_QUERY, trips=clean, zones=zones)
 

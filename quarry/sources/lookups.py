@@ -16,6 +16,8 @@ def inline_lookup(spark: SparkSession, n: int = 100, prefix: str = "category_")
 def sql_over_views(spark: SparkSession, query: str, **tables: DataFrame) -> DataFrame:
     """Register each DataFrame as a temporary view under its keyword and run `query`.
 
+    A temporary view of the same name is replaced.
+
     SQL and DataFrame calls reach the same optimizer, so the result plans like
     the equivalent method calls.
     """
