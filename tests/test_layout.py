@@ -44,3 +44,11 @@ def test_cached_releases_on_exit(spark):
     with L.cached(df) as kept:
         assert kept.is_cached and kept.count() == 10
     assert not df.is_cached
+
+
+def test_materialize_cuts_lineage_and_keeps_rows(spark, sf001):
+    clean = trips.load_clean(spark, sf001)
+    kept = L.materialize(clean)
+    plan = plan_text(kept)
+    assert "Scan parquet" not in plan and "ExistingRDD" in plan
+    assert spark_rows(kept) == spark_rows(clean)
