@@ -63,15 +63,18 @@ def read_csv_inferred(
     names: Sequence[str],
     header: bool = False,
     ignore_leading_white_space: bool = False,
+    sampling_ratio: float = 1.0,
 ) -> DataFrame:
     """Read CSV, inferring column types from the text and naming columns by position.
 
-    Inference needs an extra pass over the data; prefer a declared schema for
-    large inputs.
+    Inference needs an extra pass over the data. On large inputs either
+    declare a schema or infer from a fraction of the rows (`sampling_ratio`),
+    accepting that a rare wider value outside the sample then fails to parse.
     """
     df = (
         spark.read.option("header", header)
         .option("inferSchema", True)
+        .option("samplingRatio", sampling_ratio)
         .option("ignoreLeadingWhiteSpace", ignore_leading_white_space)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
