@@ -251,13 +251,14 @@ def census_scaled_features(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- models
 
 
-def _keyed_sides(spark: SparkSession, data_dir: str):
+def keyed_train_test(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Labelled census records split by the keyed hash of record_id (80% train)."""
     labelled = load_labelled(spark, data_dir)
     return train_test_split(labelled, (0.8, 0.2), SPLIT_SEED, key="record_id")
 
 
 def _scores(spark: SparkSession, data_dir: str, classifier) -> DataFrame:
-    train, test = _keyed_sides(spark, data_dir)
+    train, test = keyed_train_test(spark, data_dir)
     model = fit_pipeline(train, CENSUS_CATEGORICAL, CENSUS_NUMERIC, classifier)
     return model.transform(test).select(
         "record_id",
@@ -284,7 +285,7 @@ def income_logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFram
 
     Columns: term_index (-1 for the intercept), term (slot name), coefficient.
     """
-    train, _ = _keyed_sides(spark, data_dir)
+    train, _ = keyed_train_test(spark, data_dir)
     model = fit_pipeline(train, CENSUS_CATEGORICAL, CENSUS_NUMERIC, logistic_classifier(20, 0.01))
     # Slot names live on the assembled vector; scaling keeps the slots but not the names.
     names = feature_names(model.transform(train), "raw_features")
@@ -312,7 +313,7 @@ def income_model_stages(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Columns: stage_index, stage (class name), input_cols, output_cols.
     """
-    train, _ = _keyed_sides(spark, data_dir)
+    train, _ = keyed_train_test(spark, data_dir)
     model = fit_pipeline(train, CENSUS_CATEGORICAL, CENSUS_NUMERIC, logistic_classifier(20, 0.01))
     rows = []
     for i, stage in enumerate(model.stages):

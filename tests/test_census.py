@@ -128,7 +128,7 @@ def test_coefficients_reproduce_the_scores(spark, sf001):
     coefs = jobs.income_logistic_coefficients(spark, sf001).orderBy("term_index").collect()
     intercept = coefs[0].coefficient
     weights = [c.coefficient for c in coefs[1:]]
-    train, test = jobs._keyed_sides(spark, sf001)
+    train, test = jobs.keyed_train_test(spark, sf001)
     model = MO.fit_pipeline(train, CENSUS_CATEGORICAL, CENSUS_NUMERIC, MO.logistic_classifier(20, 0.01))
     scored = model.transform(test).select(
         "record_id", as_array("features").alias("x"), MO.positive_probability().alias("p")).collect()
