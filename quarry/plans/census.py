@@ -311,18 +311,38 @@ def _params(stage, names) -> list[str]:
 def income_model_stages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ordered stages of the fitted logistic income model.
 
-    Columns: stage_index, stage (class name), input_cols, output_cols.
+    Columns: stage_index, stage (class name), input_cols, output_cols, and
+    fitted (what the stage learned from the training rows, when it learns).
     """
     train, _ = keyed_train_test(spark, data_dir)
     model = fit_pipeline(train, CENSUS_CATEGORICAL, CENSUS_NUMERIC, logistic_classifier(20, 0.01))
     rows = []
     for i, stage in enumerate(model.stages):
-        rows.append((i, type(stage).__name__, _params(stage, _INPUT_PARAMS), _params(stage, _OUTPUT_PARAMS)))
+        rows.append(
+            (i, type(stage).__name__, _params(stage, _INPUT_PARAMS), _params(stage, _OUTPUT_PARAMS), _fitted(stage))
+        )
     return spark.createDataFrame(
-        rows, "stage_index int, stage string, input_cols array<string>, output_cols array<string>"
+        rows,
+        "stage_index int, stage string, input_cols array<string>, output_cols array<string>, fitted string",
     )
 
 
+def _fitted(stage) -> str | None:
+    # A short description of what a fitted stage learned from the training rows.
+    if hasattr(stage, "labelsArray"):
+        labels = stage.labelsArray
+        return f"{sum(len(x) for x in labels)} values over {len(labels)} columns"
+    if hasattr(stage, "categorySizes"):
+        sizes = stage.categorySizes
+        dropped = len(sizes) if stage.getDropLast() else 0
+        return f"{sum(sizes) - dropped} indicator slots"
+    if hasattr(stage, "std") and hasattr(stage, "mean"):
+        return f"{len(stage.std)} slots scaled"
+    if hasattr(stage, "coefficients") and hasattr(stage, "intercept"):
+        return f"{stage.numFeatures} coefficients and an intercept"
+    return None
+
+
 def compare_income_models(spark: SparkSession, csv_path: str) -> DataFrame:
     """Logistic regression against random forest on census records read from CSV.
 
