@@ -96,7 +96,9 @@ def category_indexes(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     value_index 0 is the most frequent value; equal frequencies are ordered by
     value (binary string order). Values are counted map-side first, so only
     one row per distinct (column, value) is shuffled; the index window then
-    runs over a column's distinct values only.
+    runs over a column's distinct values only. A column's vocabulary therefore
+    sits in one task, the same bound a fitted indexer needs, since it keeps
+    every label in its model.
     """
     counts = (
         melt_categories(df, cols)
