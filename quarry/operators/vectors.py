@@ -92,7 +92,7 @@ def with_vector_total(
         values = None if row is None or row[out] is None else list(row[out])
         if values is None:
             return df.withColumn(out, F.lit(None).cast("array<double>"))
-        return df.withColumn(out, F.array(*[F.lit(float(v)) for v in values]))
+        return df.withColumn(out, F.array(*[F.lit(v).cast("double") for v in values]))
     joined = df.join(broadcast_if_small(totals, max_broadcast_rows), list(by), "inner")
     return joined.select(*df.columns, out)
 

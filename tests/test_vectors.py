@@ -79,3 +79,9 @@ def test_batch_jobs_can_set_aside_rejects(spark, odd_dir, tmp_path):
     written = spark.read.parquet(path)
     assert spark_rows(written) == spark_rows(jobs.gradient_rejected_deliveries(spark, odd_dir))
     assert written.count() > 0
+
+
+def test_vector_total_of_an_empty_input(spark):
+    empty = spark.createDataFrame([], "g string, v array<double>")
+    assert V.with_vector_total(empty, "v", 2).collect() == []
+    assert V.with_vector_total(empty, "v", 2, ["g"]).collect() == []
