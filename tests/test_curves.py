@@ -67,3 +67,12 @@ def test_running_totals_with_tree_and_bucketizer_buckets(spark, buckets):
     got = running_totals(df, ["g"], "v", ["m"], descending=True, buckets=buckets)
     brute = df.withColumn("cum_m", F.sum("m").over(Window.partitionBy("g").orderBy(F.col("v").desc())))
     assert spark_rows(got) == spark_rows(brute.select(got.columns))
+
+
+def test_empty_inputs(spark):
+    from quarry.operators.ranking import rank_in_group
+
+    empty = spark.createDataFrame([], "score double, label int")
+    assert C.auc_roc_exact(empty, "score", "label").first().auc_roc is None
+    assert C.auc_pr_exact(empty, "score", "label").first().auc_pr is None
+    assert rank_in_group(spark.createDataFrame([], "g string, v double"), "g", "v").collect() == []
