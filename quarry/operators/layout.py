@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -40,21 +42,32 @@ def compact(df: DataFrame, n: int = 4) -> DataFrame:
     return df.coalesce(n)
 
 
+def checkpoint_folder(spark: SparkSession) -> str:
+    """The folder that all executors share for checkpoints, made known to Spark.
+
+    It is the one that spark.checkpoint.dir names. Where that is unset, a session
+    that runs in one process gets a new folder on its own machine; on a cluster
+    such a folder would not be shared, so the job stops instead.
+    """
+    sc = spark.sparkContext
+    if sc.getCheckpointDir() is None:
+        folder = spark.conf.get("spark.checkpoint.dir", None)
+        if folder is None:
+            if re.fullmatch(r"local(\[[^\]]*\])?", sc.master) is None:
+                raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+            folder = tempfile.mkdtemp(prefix="checkpoints-")
+        sc.setCheckpointDir(folder)
+    return sc.getCheckpointDir()
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute `df` once and cut its lineage, for results read several times.
 
     The rows are written as a reliable checkpoint into the session's
-    checkpoint folder (spark.checkpoint.dir, a shared folder on a cluster), so
-    later readers and recomputations after a lost executor start from there.
-    Without a checkpoint folder the rows are cached instead.
+    checkpoint folder (see `checkpoint_folder`), so later readers and
+    recomputations after a lost executor start from there.
     """
-    sc = df.sparkSession.sparkContext
-    if sc.getCheckpointDir() is None:
-        folder = df.sparkSession.conf.get("spark.checkpoint.dir", None)
-        if folder:
-            sc.setCheckpointDir(folder)
-    if sc.getCheckpointDir() is None:
-        return df.persist()
+    checkpoint_folder(df.sparkSession)
     # Cached first so that writing the checkpoint does not compute the rows twice.
     kept = df.persist()
     try:
