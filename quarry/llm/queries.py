@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import bpe, decontamination, near_duplicates, secret_scan
+from quarry.llm import bpe, decontamination, language, near_duplicates, secret_scan, sharding
 from quarry.sources.files import read_table
 
 
@@ -56,3 +56,23 @@ def document_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The near-duplicate group of each document, by sets of three-word shingles."""
     found = near_duplicates.near_duplicates(read_table(spark, sf_dir, "documents"), width=3, percent=85)
     return found.select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A place for each document in sixteen shards, and its shard if a seventeenth came."""
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 1
+    rows = read_table(spark, sf_dir, "documents").select(
+        "doc_id", size.alias("size"), F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32")
+    )
+    tree = sharding.even_tree(regions=2, racks=2, shards=4)
+    placed = sharding.place(rows, "doc_id", tree, sharding.with_new_region(tree))
+    return placed.select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard")
+
+
+def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The language of each document, learned from three quarters of the labelled ones."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    docs = read_table(spark, sf_dir, "documents")
+    model = language.fit_language_model(docs.where(~held_out))
+    found = language.identify(docs, model)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
