@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import bpe, decontamination, language, near_duplicates, secret_scan, sharding
+from quarry.llm import bpe, decontamination, language, near_duplicates, near_vectors, secret_scan, sharding
 from quarry.sources.files import read_table
 
 
@@ -76,3 +76,8 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     model = language.fit_language_model(docs.where(~held_out))
     found = language.identify(docs, model)
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def vector_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Links and group of each embedding, by a cosine of at least 0.95."""
+    return near_vectors.near_vectors(read_table(spark, sf_dir, "embeddings"), threshold=0.95)
