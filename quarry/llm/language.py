@@ -70,16 +70,18 @@ class LanguageModel:
     def clear(self) -> None:
         self.known: dict[str, int] = {}
         self.word_scores: list[np.ndarray] = []
+        self.word_letters: list[int] = []
 
-    def numbers(self, words: list[str]) -> list[int]:
-        """For each word the row of its scores in `word_scores`."""
+    def numbers(self, words: list[str]) -> np.ndarray:
+        """For each word the place of its scores and its length in `word_scores` and `word_letters`."""
         known = self.known
         for word in set(words).difference(known):
             padded = f" {word} "
             rows = [self.grams.get(padded[i : i + 3], -1) for i in range(len(word))]
             known[word] = len(self.word_scores)
             self.word_scores.append(self.scores[rows].sum(axis=0) + self.scripts.get(script_of(word), 0))
-        return [known[word] for word in words]
+            self.word_letters.append(len(word))
+        return np.fromiter(map(known.__getitem__, words), np.int32, len(words))
 
 
 def fit_language_model(labelled: DataFrame, rows_per_language: int = 1000, penalty: float = 12.0) -> LanguageModel:
@@ -131,12 +133,12 @@ def _label(texts: list[str | None], model: LanguageModel) -> tuple[list[str], np
     langs, shares, spans = [UNKNOWN] * len(texts), np.zeros(len(texts)), [[] for _ in texts]
     if len(model.known) > CACHED_WORDS:
         model.clear()
-    words = [_WORDS.findall(text.lower()) if text else [] for text in texts]
-    counts = np.array([len(w) for w in words], np.int64)
+    numbers = [model.numbers(_WORDS.findall(text.lower()) if text else []) for text in texts]
+    counts = np.array([len(n) for n in numbers], np.int64)
     if not counts.sum() or not model.languages:
         return langs, shares, spans
-    numbers = np.concatenate([np.array(model.numbers(w), np.int64) for w in words])
-    letters = np.fromiter((len(x) for w in words for x in w), np.int64, len(numbers))
+    numbers = np.concatenate(numbers)
+    letters = np.array(model.word_letters, np.int32)[numbers]
     starts = np.concatenate([[0], np.cumsum(counts)])
     path = _viterbi(np.array(model.word_scores), numbers, starts, model.penalty)
     row = np.repeat(np.arange(len(texts)), counts)
@@ -161,7 +163,7 @@ def _viterbi(scores: np.ndarray, numbers: np.ndarray, starts: np.ndarray, penalt
     begins, lengths = starts[order], -counts[order]
     total = np.zeros((len(order), scores.shape[1]))
     stays = np.ones((len(numbers), scores.shape[1]), bool)
-    before = np.zeros(len(numbers), np.int64)
+    before = np.zeros(len(numbers), np.int16)
     active = np.searchsorted(lengths, -np.arange(int(-lengths[0])), side="left")
     for step, n in enumerate(active.tolist()):
         at, now = begins[:n] + step, total[:n]
@@ -171,7 +173,7 @@ def _viterbi(scores: np.ndarray, numbers: np.ndarray, starts: np.ndarray, penalt
             stays[at], before[at] = now >= change, best
             np.maximum(now, change, out=now)
         now += scores[numbers[at]]
-    state, path = total.argmax(axis=1), np.zeros(len(numbers), np.int64)
+    state, path = total.argmax(axis=1), np.zeros(len(numbers), np.int16)
     for step, n in reversed(list(enumerate(active.tolist()))):
         at = begins[:n] + step
         path[at] = state[:n]
