@@ -12,7 +12,7 @@ Rows with equal vectors are one class, so copies cost nothing further.
    is saturated: it may have more links than it can hold. Such lists are enlarged
    to the whole group, which is compared in blocks, so no task holds all of it
    and the counts of links are exact within groups.
-4. A sample of vectors is compared with all others. While less than `recall` of
+4. A sample of about `AUDITED` vectors is compared with all others. While less than `recall` of
    their links lie within the groups, the descent goes on with longer lists.
 
 Cosines are taken in double precision. Null and zero vectors and those with null
@@ -212,7 +212,8 @@ def _count(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.R
 
 def _audit(grouped: DataFrame, threshold: float) -> float:
     """The share of the links of a sample of classes that lie within the groups."""
-    sample = grouped.select("key", "component", "embedding").orderBy(F.xxhash64("key", F.lit(2))).limit(AUDITED).collect()
+    size = F.lit(max(1, grouped.count()))
+    sample = grouped.where(F.pmod(F.xxhash64("key", F.lit(2)), size) < AUDITED).select("key", "component", "embedding").collect()
     tests: dict[int, list] = {}
     for row in sample:
         tests.setdefault(len(row.embedding), []).append(row)
