@@ -6,16 +6,16 @@ reduced to one per distinct score (map-side, so a score shared by a third of
 the rows is one row), then `running_totals` accumulates the counts in range
 buckets, so no task ever sorts the whole score column.
 
-The binned variants use Spark ML's evaluator, which groups the sorted scores
-into at most about `bins` points.
+The binned variants merge neighbouring scores until at most about `bins` points
+are left, each with an equal share of the positives and negatives together.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.operators.models import area_under
+from quarry.operators.layout import materialize
 from quarry.operators.ranking import running_totals
 
 _BIG = "decimal(38,0)"
@@ -49,7 +49,10 @@ def auc_roc_exact(df: DataFrame, score: str | Column, label: str | Column, bucke
     The area is an integer sum divided once, so it does not depend on the
     order in which partitions are added. Null when a class is absent.
     """
-    points = curve_counts(df, score, label, buckets)
+    return _roc_area(curve_counts(df, score, label, buckets))
+
+
+def _roc_area(points: DataFrame) -> DataFrame:
     twice_area = F.col("neg").cast(_BIG) * (F.lit(2) * F.col("cum_pos") - F.col("pos")).cast(_BIG)
     sums = points.agg(
         F.sum(twice_area).alias("num"),
@@ -68,7 +71,10 @@ def auc_pr_exact(df: DataFrame, score: str | Column, label: str | Column, bucket
     One point per distinct score, in descending order; the curve starts at
     recall 0 with the first point's precision. Null without positives.
     """
-    points = curve_counts(df, score, label, buckets)
+    return _pr_area(curve_counts(df, score, label, buckets))
+
+
+def _pr_area(points: DataFrame) -> DataFrame:
     prev_pos = F.col("cum_pos") - F.col("pos")
     prev_all = prev_pos + F.col("cum_neg") - F.col("neg")
     precision = F.col("cum_pos") / (F.col("cum_pos") + F.col("cum_neg"))
@@ -80,20 +86,33 @@ def auc_pr_exact(df: DataFrame, score: str | Column, label: str | Column, bucket
     return sums.select(F.when(F.col("p") > 0, F.col("num") / F.col("p")).alias("auc_pr"))
 
 
-def _binned(df: DataFrame, score, label, metric: str, out: str, bins: int) -> DataFrame:
-    scored = df.select(
-        _col(score).cast("double").alias("score"), _col(label).cast("double").alias("label")
-    ).where(F.col("score").isNotNull() & F.col("label").isNotNull())
-    value = area_under(scored, metric, "score", "label", bins)
-    spark: SparkSession = df.sparkSession
-    return spark.createDataFrame([(float(value),)], f"{out} double")
+def binned_counts(df: DataFrame, score: str | Column, label: str | Column, bins: int = 1000) -> DataFrame:
+    """`curve_counts` with neighbouring scores merged into at most about `bins` points.
+
+    Up to `bins` distinct scores stay as they are. Beyond that, a score belongs
+    to the point in which its middle row falls when every point gets the same
+    share of the positives plus the same share of the negatives. A score that
+    many rows have, or one with a rare positive, thus has a point of its own.
+    """
+    points = materialize(curve_counts(df, score, label))
+    scores, pos, neg = points.agg(F.count("*"), F.sum("pos"), F.sum("neg")).first()
+    if scores <= bins:
+        return points
+
+    def share(name: str, total: int) -> Column:
+        return (F.col(f"cum_{name}") - F.col(name) / 2) / F.lit(max(total, 1))
+
+    point = F.floor((share("pos", pos) + share("neg", neg)) * F.lit(bins / 2))
+    sums = [F.sum("pos").alias("pos"), F.sum("neg").alias("neg")]
+    tops = [F.max("cum_pos").alias("cum_pos"), F.max("cum_neg").alias("cum_neg")]
+    return points.groupBy(point.alias("point")).agg(*sums, *tops)
 
 
-def auc_roc_binned(df: DataFrame, score, label, bins: int = 1000) -> DataFrame:
-    """One row, auc_roc, with the sorted scores grouped into at most about `bins` points."""
-    return _binned(df, score, label, "areaUnderROC", "auc_roc", bins)
+def auc_roc_binned(df: DataFrame, score: str | Column, label: str | Column, bins: int = 1000) -> DataFrame:
+    """One row, auc_roc, from at most about `bins` points (see `binned_counts`)."""
+    return _roc_area(binned_counts(df, score, label, bins))
 
 
-def auc_pr_binned(df: DataFrame, score, label, bins: int = 1000) -> DataFrame:
-    """One row, auc_pr, with the sorted scores grouped into at most about `bins` points."""
-    return _binned(df, score, label, "areaUnderPR", "auc_pr", bins)
+def auc_pr_binned(df: DataFrame, score: str | Column, label: str | Column, bins: int = 1000) -> DataFrame:
+    """One row, auc_pr, from at most about `bins` points (see `binned_counts`)."""
+    return _pr_area(binned_counts(df, score, label, bins))

@@ -76,3 +76,15 @@ def test_empty_inputs(spark):
     assert C.auc_roc_exact(empty, "score", "label").first().auc_roc is None
     assert C.auc_pr_exact(empty, "score", "label").first().auc_pr is None
     assert rank_in_group(spark.createDataFrame([], "g string, v double"), "g", "v").collect() == []
+
+
+def test_binned_areas_with_heavy_scores_and_rare_labels(spark):
+    # Made-up scores: 40,000 rows, three quarters of them on ten scores, positives common or rare.
+    rows = spark.range(40_000).select(
+        F.when(F.col("id") % 4 > 0, 0.5 + (F.col("id") % 10) / 1000).otherwise(F.rand(1)).alias("score"), F.rand(2).alias("r")
+    )
+    for rate in (0.3, 0.0005):
+        df = rows.select("score", (F.col("r") < rate * (0.5 + F.col("score"))).cast("int").alias("label")).cache()
+        assert C.binned_counts(df, "score", "label").count() <= 1001
+        assert abs(C.auc_roc_binned(df, "score", "label").first()[0] - C.auc_roc_exact(df, "score", "label").first()[0]) < 0.005
+        assert abs(C.auc_pr_binned(df, "score", "label").first()[0] - C.auc_pr_exact(df, "score", "label").first()[0]) < 0.005
