@@ -52,13 +52,19 @@ def train_test_split(
     return df.where(side == "train"), df.where(side == "test")
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin the rows over at least `min_partitions` partitions (default: the
-    cluster's default parallelism) when the input has fewer, so iterative training
-    uses every core. Inputs that already have enough partitions are left alone.
+# Partitions of training rows. Random forests draw their samples by partition, so
+# this number is part of a model's settings and does not follow the cluster's size.
+TRAINING_PARTITIONS = 16
+
+
+def training_layout(df: DataFrame, partitions: int = TRAINING_PARTITIONS) -> DataFrame:
+    """The rows in an order and partitions that depend on their values alone.
+
+    Models whose fitting draws on the layout are thus the same for the same rows.
+    Raise `partitions` for training sets that would not fit into as many tasks.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+    place = F.xxhash64(*df.columns)
+    return df.repartition(partitions, place).sortWithinPartitions(place, *df.columns)
 
 
 def logistic_classifier(max_iter: int = 20, reg: float = 0.01) -> LogisticRegression:
@@ -78,10 +84,10 @@ def fit_pipeline(
 ) -> PipelineModel:
     """Fit the feature stages and `classifier` on training rows only.
 
-    The training rows are spread over the cluster and kept cached while the
+    The training rows are laid out by value (see `training_layout`) and kept cached while the
     stages make their passes over them, then released.
     """
-    with cached(spread(train)) as rows:
+    with cached(training_layout(train)) as rows:
         return Pipeline(stages=feature_stages(categorical, numeric) + [classifier]).fit(rows)
 
 
@@ -118,12 +124,12 @@ def compare_models(
     """Fit the features once on `train`, fit every classifier on them, and score all
     on the same `test` rows.
 
-    One row per model: auc_roc and auc_pr from positive-class scores, and
+    One row per model: exact auc_roc and auc_pr from positive-class scores, and
     `best` for the highest auc_roc (ties go to `prefer`, else to the first model).
     """
     spark = train.sparkSession
     results = []
-    with cached(spread(train)) as rows:
+    with cached(training_layout(train)) as rows:
         features = fit_features(rows, categorical, numeric)
         with cached(features.transform(rows).select("features", "label")) as fitted_train, cached(
             features.transform(test).select("features", "label")
@@ -134,7 +140,7 @@ def compare_models(
                     positive_probability().alias("score"), F.col("label").cast("double").alias("label")
                 )
                 results.append(
-                    (name, area_under(scored, "areaUnderROC"), area_under(scored, "areaUnderPR"))
+                    (name, area_under(scored, "areaUnderROC", bins=0), area_under(scored, "areaUnderPR", bins=0))
                 )
     names = [r[0] for r in results]
     preferred = prefer if prefer in names else names[0]
