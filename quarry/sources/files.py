@@ -122,6 +122,12 @@ def write_single_csv(
     )
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller has written itself."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def read_partition(
     spark: SparkSession, path: str, schema: StructType | str, column: str, value: str
 ) -> DataFrame:

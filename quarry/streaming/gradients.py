@@ -4,14 +4,15 @@ Deliveries are deduplicated on shard_id as they arrive (streaming state holds
 the ids seen so far, with no watermark, so a late repeat is still recognised
 and a late first delivery is still counted). Each micro-batch then:
 
-- writes its per-step partial sums to `partials/batch=<id>`, and
+- adds its per-step sums to the totals so far and publishes the new totals, and
 - writes its invalid deliveries (shard_id, step, worker_id, reason) to
   `rejects/batch=<id>`.
 
-Both writes replace their batch folder, so a batch replayed after a failure
-leaves the same files as a clean run. The current per-step totals are the sum
-of all partials (`read_step_sums`); gradient values are multiples of 1/16, so
-the totals equal a batch computation exactly.
+Both writes replace their batch folder, and the totals build on those of the
+batch before, so a batch replayed after a failure leaves the same files as a
+clean run. `read_step_sums` reads the newest totals alone, however many batches
+there were; gradient values are multiples of 1/16, so they equal a batch
+computation exactly.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quarry.operators.vectors import deduplicate, invalid_reason, is_valid_vector, vector_reduce
 from quarry.sources.schemas import GRADIENT_SCHEMA
+from quarry.streaming.published import Publisher, read_newest
 
 
 def gradient_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -33,6 +35,8 @@ def gradient_stream(spark: SparkSession, source_dir: str, max_files_per_trigger:
 
 
 def _write_batch(out_dir: str, width: int):
+    totals = Publisher(f"{out_dir}/totals")
+
     def write(batch: DataFrame, batch_id: int) -> None:
         # Two outputs read the batch: keep it so the batch plan runs once.
         batch.persist()
@@ -41,7 +45,10 @@ def _write_batch(out_dir: str, width: int):
                 batch.where(is_valid_vector("grad", width)), "grad", width, ["step"], "sum", "grad_sum",
                 extra=[F.count(F.lit(1)).alias("num_shards")],
             )
-            partials.write.mode("overwrite").parquet(f"{out_dir}/partials/batch={batch_id}")
+            if batch_id:
+                before = read_newest(batch.sparkSession, totals.path, partials.schema, before=batch_id)
+                partials = _added_up(before.unionByName(partials), width)
+            totals.publish(partials, batch_id)
             reason = invalid_reason("grad", width)
             rejects = batch.where(reason.isNotNull()).select(
                 "shard_id", "step", "worker_id", reason.alias("reason")
@@ -73,17 +80,17 @@ def step_sums_stream(
     return writer.start()
 
 
-_PARTIALS_SCHEMA = "step int, grad_sum array<double>, num_shards bigint, batch bigint"
 _REJECTS_SCHEMA = "shard_id bigint, step int, worker_id int, reason string, batch bigint"
 
 
-def read_step_sums(spark: SparkSession, out_dir: str, width: int = 16) -> DataFrame:
+def read_step_sums(spark: SparkSession, out_dir: str) -> DataFrame:
     """Current per-step totals: step, num_shards, grad_sum."""
-    partials = spark.read.schema(_PARTIALS_SCHEMA).parquet(f"{out_dir}/partials")
-    return vector_reduce(
-        partials, "grad_sum", width, ["step"], "sum", "grad_sum",
-        extra=[F.sum("num_shards").alias("num_shards")],
-    ).select("step", "num_shards", "grad_sum")
+    return read_newest(spark, f"{out_dir}/totals").select("step", "num_shards", "grad_sum")
+
+
+def _added_up(sums: DataFrame, width: int) -> DataFrame:
+    counts = [F.sum("num_shards").alias("num_shards")]
+    return vector_reduce(sums, "grad_sum", width, ["step"], "sum", "grad_sum", extra=counts)
 
 
 def read_rejects(spark: SparkSession, out_dir: str) -> DataFrame:

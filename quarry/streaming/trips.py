@@ -5,8 +5,8 @@ up exactly where it left off: files already read are not read again, and the
 state of running aggregates is restored.
 
 - Summaries keep running aggregates as streaming state and, after every
-  micro-batch, replace their output table with the complete result. Replaying
-  a batch after a failure writes the same complete result again.
+  micro-batch, publish the complete result (see `quarry.streaming.published`).
+  Replaying a batch after a failure writes the same complete result again.
 - The clean-trip sink appends each micro-batch to a Parquet folder through
   Spark's file sink, whose commit log makes every batch land exactly once.
 
@@ -23,6 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from quarry.operators import trips as T
 from quarry.operators.cleaning import filter_valid_strict
 from quarry.sources.schemas import TRIP_SCHEMA
+from quarry.streaming.published import Publisher, read_newest
 
 
 def trip_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -33,18 +34,10 @@ def trip_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int
     return reader.parquet(source_dir)
 
 
-def _replace_table(path: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        # The complete result has one row per output group, so one file suffices.
-        batch.coalesce(1).write.mode("overwrite").parquet(path)
-
-    return write
-
-
 def _start_complete(result: DataFrame, table_path: str, checkpoint: str, available_now: bool) -> StreamingQuery:
     writer = (
         result.writeStream.outputMode("complete")
-        .foreachBatch(_replace_table(table_path))
+        .foreachBatch(Publisher(table_path).publish)
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
@@ -113,7 +106,7 @@ def clean_trips_sink(
 
 def read_summary_table(spark: SparkSession, table_path: str) -> DataFrame:
     """The latest complete result written by a summary stream."""
-    return spark.read.parquet(table_path)
+    return read_newest(spark, table_path)
 
 
 def read_sink(spark: SparkSession, out_dir: str) -> DataFrame:

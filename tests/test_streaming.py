@@ -1,11 +1,16 @@
 """Streaming jobs survive a stop and restart without losing or repeating rows."""
 
+import pytest
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
+
 from helpers import duck, duck_rows, spark_rows
 from quarry.plans import trips as trip_jobs
 from quarry.plans import vectors as vector_jobs
 from quarry.sources.files import read_table
 from quarry.streaming import gradients as G
 from quarry.streaming import trips as S
+from quarry.streaming.published import Publisher
 
 
 def _waves(spark, data_dir, table, landing):
@@ -55,3 +60,26 @@ def test_gradient_stream_counts_late_repeats_once(spark, odd_dir, tmp_path):
     assert spark_rows(G.read_step_sums(spark, f"{base}/sums")) == spark_rows(vector_jobs.gradient_sum_by_step(spark, odd_dir))
     rejects = G.read_rejects(spark, f"{base}/sums").select("shard_id", "step", "worker_id", "reason")
     assert spark_rows(rejects) == spark_rows(vector_jobs.gradient_rejected_deliveries(spark, odd_dir))
+
+
+def test_a_failed_batch_leaves_the_last_summary(spark, sf001, tmp_path, monkeypatch):
+    base, landing = str(tmp_path), f"{tmp_path}/landing"
+    first, second = _waves(spark, sf001, "taxi_trips", landing)
+    first()
+    S.hourly_counts_stream(spark, landing, f"{base}/out", f"{base}/ck").awaitTermination()
+    before = spark_rows(S.read_summary_table(spark, f"{base}/out"))
+
+    def publish_and_fail(self, result, batch_id):
+        # The write itself breaks off, in the middle of its rows.
+        broken = result.withColumn("num_trips", F.when(F.col("pickup_hour") == 12, F.raise_error(F.lit("stopped"))).otherwise(F.col("num_trips")))
+        publish(self, broken, batch_id)
+
+    second()
+    publish = Publisher.publish
+    monkeypatch.setattr(Publisher, "publish", publish_and_fail)
+    with pytest.raises(StreamingQueryException):
+        S.hourly_counts_stream(spark, landing, f"{base}/out", f"{base}/ck").awaitTermination()
+    assert spark_rows(S.read_summary_table(spark, f"{base}/out")) == before
+    monkeypatch.undo()
+    S.hourly_counts_stream(spark, landing, f"{base}/out", f"{base}/ck").awaitTermination()
+    assert spark_rows(S.read_summary_table(spark, f"{base}/out")) == spark_rows(trip_jobs.hourly_trip_profile(spark, sf001))
