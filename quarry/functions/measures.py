@@ -3,7 +3,7 @@
 Trip amounts are stored as doubles holding cent values. Adding doubles in
 whatever order the partitions arrive gives sums that wobble in the last bits,
 which then round differently from run to run. These measures add whole cents
-as 64-bit integers instead (exact, order-free and as cheap as a double sum),
+as 64-bit integers instead (exact, order-free and about as cheap as a double sum),
 and round means half-up with integer arithmetic, so a report is the same
 whatever the partitioning.
 
@@ -36,8 +36,11 @@ def _small(col: str, scale: int) -> str:
 
 
 def _units_sum_sql(col: str, scale: int) -> str:
-    # Sum of the values in units of 10**-scale, as an exact bigint.
-    return f"sum(CASE WHEN {_small(col, scale)} THEN CAST(rint({_q(col)} * {10**scale}) AS BIGINT) END)"
+    # Sum of the values in units of 10**-scale, as an exact decimal. The upper and lower
+    # bits are summed on their own, so neither bigint sum overflows below 10**10 rows.
+    units = f"CASE WHEN {_small(col, scale)} THEN CAST(rint({_q(col)} * {10**scale}) AS BIGINT) END"
+    upper, lower = f"sum(shiftright({units}, 26))", f"sum({units} & {2**26 - 1}L)"
+    return f"(CAST({upper} AS DECIMAL(28, 0)) * {2**26} + {lower})"
 
 
 def _rest_sum_sql(col: str, scale: int) -> str:

@@ -97,3 +97,10 @@ def test_exact_sum_of_infinities(spark):
 def test_percentage_of_zero_whole_is_null(spark):
     df = spark.createDataFrame([(1, 3), (0, 0), (2, 3)], "p long, w long")
     assert [r[0] for r in df.select(M.percentage("p", "w")).collect()] == [33.33, None, 66.67]
+
+
+def test_sums_of_many_huge_amounts(spark):
+    df = spark.range(3000).select(F.lit(8e13).alias("x"))
+    assert df.agg(M.exact_sum("x"), M.exact_mean("x")).first() == (2.4e17, 8e13)
+    df = spark.range(3000).select((F.lit(-8e13) + F.col("id") / 4).alias("x"))
+    assert df.agg(M.exact_sum("x")).first()[0] == -2.4e17 + 2999 * 3000 / 8
