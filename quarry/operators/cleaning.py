@@ -64,11 +64,6 @@ def exclude_values(df: DataFrame, col: str, values: Iterable) -> DataFrame:
     return df.where(F.col(col).isNotNull() & ~F.col(col).isin(list(values)))
 
 
-def filter_null(df: DataFrame, col: str) -> DataFrame:
-    """Keep rows where `col` is null."""
-    return df.where(F.col(col).isNull())
-
-
 def fill_defaults(df: DataFrame, defaults: Mapping[str, object]) -> DataFrame:
     """Replace nulls (and NaN, for floating columns) with per-column defaults."""
     return df.fillna(dict(defaults))

@@ -4,23 +4,36 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, StringType, StructField
 
-# Largest lookup, in rows, that is copied whole to every task. Beyond it the
-# join falls back to a shuffle join and adaptive execution picks the strategy.
+# Largest lookup, in rows and in bytes, that is copied whole to every task. Beyond
+# it the join falls back to a shuffle join and adaptive execution picks the strategy.
 DEFAULT_BROADCAST_ROWS = 1_000_000
+DEFAULT_BROADCAST_BYTES = 64_000_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark `df` for broadcasting when it holds at most `max_rows` rows.
+def _width(field: StructField) -> Column:
+    """About the bytes that a value takes."""
+    if isinstance(field.dataType, (StringType, BinaryType)):
+        return F.coalesce(F.octet_length(field.name), F.lit(0)) + F.lit(8)
+    if isinstance(field.dataType, ArrayType):
+        return F.greatest(F.size(field.name), F.lit(0)) * F.lit(8) + F.lit(16)
+    return F.lit(8)
 
-    Counting stops early: only `max_rows + 1` rows are ever counted, so the
-    check stays cheap even when the input turns out to be large.
+
+def broadcast_if_small(
+    df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, max_bytes: int = DEFAULT_BROADCAST_BYTES
+) -> DataFrame:
+    """Mark `df` for broadcasting when it is within both bounds.
+
+    Rows and bytes are summed up where they are, so each task sends one row. The
+    sums compute `df` once more; materialize it first when that is costly.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    width = sum((_width(field) for field in df.schema.fields), F.lit(0))
+    rows, size = df.agg(F.count("*"), F.sum(width)).first()
+    return F.broadcast(df) if rows <= max_rows and (size or 0) <= max_bytes else df
 
 
 def lookup_left(
@@ -48,12 +61,12 @@ def join_inner(
 
     `strategy` None leaves the choice to Spark (which broadcasts a side below
     its auto-broadcast threshold); "merge" forces a shuffle sort-merge join;
-    "broadcast" broadcasts `right` unconditionally, for callers that know its size.
+    "broadcast" broadcasts `right` if it is small enough.
     """
     if strategy is None:
         return left.join(right, on, "inner")
     if strategy == "broadcast":
-        return left.join(F.broadcast(right), on, "inner")
+        return left.join(broadcast_if_small(right), on, "inner")
     return left.join(right.hint(strategy), on, "inner")
 
 

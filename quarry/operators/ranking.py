@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -45,37 +46,14 @@ def preview(df: DataFrame, n: int, *order: str | Column) -> DataFrame:
     return (df.orderBy(*order) if order else df).limit(n)
 
 
-def _search(value: Column, bounds: Sequence[float], lo: int, hi: int) -> Column:
-    # Number of bounds <= value, searched as a balanced tree of comparisons.
-    if lo == hi:
-        return F.lit(lo)
-    mid = (lo + hi) // 2
-    return F.when(value >= F.lit(bounds[mid]), _search(value, bounds, mid + 1, hi)).otherwise(
-        _search(value, bounds, lo, mid)
-    )
-
-
-def range_bucket(value: str | Column, bounds: Sequence[float]) -> Column:
-    """Bucket id of `value` among ascending `bounds`: the number of bounds <= value.
+def with_range_bucket(df: DataFrame, value: str, bounds: Sequence[float], out: str) -> DataFrame:
+    """Add `out`, the number of the ascending `bounds` that are <= `value`, as an int column.
 
-    Null gives -1. NaN and +inf compare above every bound, as in Spark's ordering.
+    Null gives -1. NaN lies above every bound, as in Spark's ordering.
     """
-    v = F.col(value) if isinstance(value, str) else value
-    return F.when(v.isNull(), F.lit(-1)).otherwise(_search(v, list(bounds), 0, len(bounds)))
-
-
-# Above this many cut points, buckets are assigned by Spark ML's Bucketizer (a
-# binary search in the JVM) instead of a tree of comparisons in generated code.
-_TREE_LIMIT = 64
-
-
-def with_range_bucket(df: DataFrame, value: str, bounds: Sequence[float], out: str) -> DataFrame:
-    """Add `out` = `range_bucket(value, bounds)` as an int column."""
     bounds = list(bounds)
-    if len(bounds) <= _TREE_LIMIT:
-        return df.withColumn(out, range_bucket(F.col(value).cast("double"), bounds))
-    from pyspark.ml.feature import Bucketizer
-
+    if not bounds:
+        return df.withColumn(out, F.when(F.col(value).isNull(), F.lit(-1)).otherwise(F.lit(0)))
     tmp_in, tmp_out = f"{out}__in", f"{out}__raw"
     splits = [float("-inf")] + bounds + [float("inf")]
     staged = df.withColumn(tmp_in, F.coalesce(F.col(value).cast("double"), F.lit(0.0)))
@@ -222,18 +200,13 @@ def with_group_average(
     col: str,
     out: str,
     places: int = 2,
-    bounded_groups: bool = False,
 ) -> DataFrame:
     """Add `out` = the exact mean of `col` over the row's whole group, rounded.
 
-    The averages are aggregated map-side first, then joined back. Pass
-    `bounded_groups=True` when the number of groups is known to be small (for
-    example, keys that come from a size-checked lookup): the averages are then
-    broadcast and the rows are never shuffled.
+    The averages are aggregated map-side and computed once. They are broadcast
+    back if there are few enough, so that the rows are not shuffled.
     """
     by = [by] if isinstance(by, str) else list(by)
-    averages = group_average(df, by, col, out, places)
-    if bounded_groups:
-        averages = F.broadcast(averages)
+    averages = broadcast_if_small(materialize(group_average(df, by, col, out, places)))
     joined = df.alias("l").join(averages.alias("r"), _null_safe_on("l", "r", by), "left")
     return joined.select(*[F.col(f"l.{c}") for c in df.columns], F.col(f"r.{out}"))

@@ -51,8 +51,9 @@ from quarry.operators.cleaning import (
     filter_valid_strict,
     rename_for_role,
 )
-from quarry.operators.joins import DEFAULT_BROADCAST_ROWS, lookup_left
-from quarry.operators.ranking import top_k, top_per_group, with_group_average
+from quarry.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small, lookup_left
+from quarry.operators.layout import materialize
+from quarry.operators.ranking import group_average, top_k, top_per_group, with_group_average
 from quarry.sources.lookups import sql_over_views
 
 UNKNOWN = "Unknown"
@@ -284,11 +285,9 @@ def top_trips_per_borough(
     """
     eligible = filter_above(exclude_values(clean, "pickup_borough", excluded), "fare_amount", 0)
     ranked = top_per_group(eligible, "pickup_borough", "total_amount", n, "rank_in_borough")
-    averages = eligible.groupBy("pickup_borough").agg(
-        exact_mean("fare_amount").alias("borough_avg_fare")
-    )
+    averages = materialize(group_average(eligible, "pickup_borough", "fare_amount", "borough_avg_fare"))
     return (
-        ranked.join(F.broadcast(averages), "pickup_borough", "inner")
+        ranked.join(broadcast_if_small(averages), "pickup_borough", "inner")
         .select(
             "pickup_borough",
             "pickup_zone",
@@ -308,13 +307,8 @@ def borough_average_fare_per_trip(clean: DataFrame) -> DataFrame:
     Boroughs come from the size-checked zone lookup, so the per-borough
     averages are few and are broadcast back to the trips.
     """
-    return with_group_average(
-        clean.select("trip_id", "pickup_borough", "fare_amount"),
-        "pickup_borough",
-        "fare_amount",
-        "borough_avg_fare",
-        bounded_groups=True,
-    )
+    trips = clean.select("trip_id", "pickup_borough", "fare_amount")
+    return with_group_average(trips, "pickup_borough", "fare_amount", "borough_avg_fare")
 
 
 def top_zones_per_borough(clean: DataFrame, n: int = 3) -> DataFrame:

@@ -190,6 +190,28 @@ UNMATCHED_PICKUP_COUNT_SQL = (
 )
 
 
+def trip_resend_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, distinct trips and resent copies per pickup borough, over all records of the feed."""
+    zones = read_table(spark, data_dir, "taxi_zones")
+    trips = read_table(spark, data_dir, "taxi_trips").select("trip_id", "PULocationID")
+    located = T.with_zone(trips, zones).select(
+        "trip_id", F.coalesce("pickup_borough", F.lit("Unknown")).alias("pickup_borough")
+    )
+    return located.groupBy("pickup_borough").agg(
+        F.count("*").alias("num_rows"),
+        F.countDistinct("trip_id").alias("distinct_trips"),
+        (F.count("*") - F.countDistinct("trip_id")).alias("resent_copies"),
+    )
+
+
+TRIP_RESEND_PROFILE_SQL = """
+SELECT coalesce(z.Borough, 'Unknown') AS pickup_borough, count(*) AS num_rows,
+       count(DISTINCT t.trip_id) AS distinct_trips, count(*) - count(DISTINCT t.trip_id) AS resent_copies
+FROM taxi_trips t LEFT JOIN taxi_zones z ON t.PULocationID = z.LocationID
+GROUP BY 1
+"""
+
+
 def pickup_zone_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The zone lookup narrowed and renamed for the pickup role."""
     return rename_for_role(load_zones(spark, data_dir), T.PICKUP_ROLE)

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.operators.layout import materialize
 from quarry.operators.vectors import (
     checked_width,
     rejected_deliveries,
@@ -94,11 +95,11 @@ GROUP BY step
 def gradient_allreduce_rows(spark: SparkSession, data_dir: str, rejects_path: str | None = None) -> DataFrame:
     """Every valid distinct delivery with its step's element-wise gradient sum.
 
-    The per-step sums are computed once (checkpointed, which also cuts their
-    lineage) and broadcast to the deliveries when their row count is within
+    The distinct deliveries and the per-step sums are each computed once (checkpointed,
+    which also cuts their lineage); the sums are broadcast to the deliveries when their row count is within
     bounds, so a step holding most deliveries is never shuffled.
     """
-    valid = load_valid_gradients(spark, data_dir, rejects_path)
+    valid = materialize(load_valid_gradients(spark, data_dir, rejects_path))
     return with_vector_total(valid, "grad", GRADIENT_WIDTH, ["step"], "grad_total").select(
         "shard_id", "step", "worker_id", "grad", "grad_total"
     )

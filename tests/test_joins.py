@@ -1,5 +1,7 @@
 """Lookup joins: broadcasting only behind the size check, and join semantics."""
 
+from pyspark.sql import functions as F
+
 from helpers import plan_text, spark_rows
 from quarry.operators import joins as J
 
@@ -60,3 +62,9 @@ def test_vector_total_beyond_the_bound(spark):
     df = spark.createDataFrame([("a", [1.0]), ("a", [2.0]), ("b", [5.0])], "g string, v array<double>")
     got = with_vector_total(df, "v", 1, ["g"], max_broadcast_rows=0)
     assert sorted((r.g, r.v_total[0]) for r in got.collect()) == [("a", 3.0), ("a", 3.0), ("b", 5.0)]
+
+
+def test_size_check_sums_where_the_rows_are(spark):
+    wide = spark.range(100).select(F.repeat(F.lit("x"), 1000).alias("text"))
+    assert "strategy=broadcast" not in plan_text(J.broadcast_if_small(wide, max_bytes=50_000), "extended")
+    assert "strategy=broadcast" in plan_text(J.broadcast_if_small(wide, max_bytes=200_000), "extended")
