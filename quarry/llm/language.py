@@ -28,7 +28,7 @@ from quarry.llm.words import slices
 
 UNKNOWN = "und"
 TEXT_BYTES = 16_000_000
-CACHED_WORDS = 300_000
+CACHED_WORDS = 150_000
 
 _WORDS = regex.compile(r"\p{L}[\p{L}\p{M}]*")
 
