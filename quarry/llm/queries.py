@@ -43,8 +43,9 @@ def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
     base = F.filter("secrets", lambda s: s["kind"].isin(*secret_scan.BASE_KINDS))
+    kinds = F.transform("secrets", lambda s: s["kind"])
     counts = [
-        F.size(F.filter("secrets", lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}")
+        (F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}")
         for kind in secret_scan.BASE_KINDS
     ]
     return secret_scan.find_secrets(read_table(spark, sf_dir, "documents")).select(
