@@ -18,11 +18,9 @@ def connected_components(edges: DataFrame, tables: RunTables, name: str) -> Data
     number of neighbours. Edges from a node to itself and repeated edges are
     allowed; a node that only such edges mention is its own component.
     """
-    alone = edges.where("a = b").select(F.col("a").alias("node"), F.col("a").alias("component"))
-    links = tables.write(
-        edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(),
-        f"{name}-0",
-    )
+    pair = (F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    pairs = tables.write(edges.select(*pair).distinct(), f"{name}-0")
+    alone, links = pairs.where("a = b").toDF("node", "component"), pairs.where("a <> b")
     rounds, before, now = 0, None, _fingerprint(links)
     while now != before:
         both = links.union(links.select("b", "a"))
@@ -34,10 +32,11 @@ def connected_components(edges: DataFrame, tables: RunTables, name: str) -> Data
         rounds += 1
         links = tables.write(lowest.union(smaller).toDF("a", "b").distinct(), f"{name}-{rounds}")
         before, now = now, _fingerprint(links)
-        tables.drop(f"{name}-{rounds - 1}")
+        if rounds > 1:
+            tables.drop(f"{name}-{rounds - 1}")
     found = links.toDF("node", "component")
     roots = found.select(F.col("component").alias("node"), "component").distinct()
-    return found.union(roots).union(alone.join(found.union(roots), "node", "left_anti").distinct())
+    return found.union(roots).union(alone.join(found.union(roots), "node", "left_anti"))
 
 
 def _fingerprint(links: DataFrame) -> tuple:
