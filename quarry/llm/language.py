@@ -107,7 +107,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(partial(_identify, model=shared), schema)
 
 
-def with_language(docs: DataFrame, model: LanguageModel, least: float = 0.5) -> DataFrame:
+def with_language(docs: DataFrame, model: LanguageModel, least: float = 0.2) -> DataFrame:
     """The documents with a language that has at least the share `least` of their letters, set as lang."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
     return docs.mapInArrow(partial(_accept, model=shared, least=least), docs.schema)
