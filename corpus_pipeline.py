@@ -17,7 +17,7 @@ from quarry.sources.files import read_table
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Set each document's language; drop documents in which none prevails."""
+    """Set each document's language; drop documents without any, and keep those in several."""
     return language.with_language(docs, language.fit_language_model(docs))
 
 
