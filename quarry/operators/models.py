@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from multiprocessing.pool import ThreadPool
 
+from pyspark import inheritable_thread_target
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -150,3 +152,74 @@ def compare_models(
     )
     rows = [(n, roc, pr, n == winner) for n, roc, pr in results]
     return spark.createDataFrame(rows, "model string, auc_roc double, auc_pr double, best boolean")
+
+
+def cross_validated_areas(
+    train: DataFrame,
+    key: str,
+    categorical: Sequence[str],
+    numeric: Sequence[str],
+    penalties: Sequence[float],
+    max_iter: int = 20,
+    folds: int = 5,
+) -> dict[float, float]:
+    """Mean exact ROC AUC of a logistic regression for each L2 penalty, over `folds` folds.
+
+    A hash of `key` puts each row into its fold. Feature stages are fitted once
+    per fold, on the rows outside it, and serve all penalties. Folds run side by
+    side, as most of their jobs are too short to fill a cluster.
+    """
+    fold = F.pmod(F.xxhash64(key), F.lit(folds))
+    classifier = logistic_classifier(max_iter)
+    settings = [{classifier.regParam: penalty} for penalty in penalties]
+
+    @inheritable_thread_target(train.sparkSession)
+    def areas(held_out: int) -> list[float]:
+        with cached(training_layout(train.where(fold != held_out))) as rows:
+            features = fit_features(rows, categorical, numeric)
+            with cached(features.transform(rows).select("features", "label")) as fitted:
+                models = classifier.fit(fitted, settings)
+        tests = features.transform(train.where(fold == held_out)).select("features", "label")
+        with cached(tests) as tests:
+            return [held_out_area(model.transform(tests)) for model in models]
+
+    with ThreadPool(folds) as pool:
+        by_fold = pool.map(areas, range(folds))
+    return {penalty: sum(found) / folds for penalty, found in zip(penalties, zip(*by_fold))}
+
+
+def held_out_area(scored: DataFrame) -> float:
+    """Exact area under the ROC curve of rows that a model has scored."""
+    label = F.col("label").cast("double").alias("label")
+    return area_under(scored.select(positive_probability().alias("score"), label), "areaUnderROC", bins=0)
+
+
+def rates_by_group(scored: DataFrame, attributes: Sequence[str]) -> DataFrame:
+    """How often predictions are right or wrong about each value of each attribute.
+
+    One row per (attribute, group_value): num_records, actual_positive,
+    predicted_positive, and the shares of positive and of negative records that
+    are predicted positive, null where there are no such records.
+    """
+    groups = F.explode(F.array(*[F.struct(F.lit(a).alias("attribute"), F.col(a).alias("group_value")) for a in attributes]))
+    positive, predicted = F.col("label") == 1, F.col("prediction") == 1
+    counts = (
+        scored.select(groups.alias("g"), "label", "prediction")
+        .groupBy("g.attribute", "g.group_value")
+        .agg(
+            F.count("*").alias("num_records"),
+            F.count_if(positive).alias("actual_positive"),
+            F.count_if(predicted).alias("predicted_positive"),
+            F.count_if(positive & predicted).alias("hits"),
+        )
+    )
+    false_alarms = F.col("predicted_positive") - F.col("hits")
+    return counts.select(
+        "attribute",
+        "group_value",
+        "num_records",
+        "actual_positive",
+        "predicted_positive",
+        F.try_divide("hits", "actual_positive").alias("true_positive_rate"),
+        F.try_divide(false_alarms, F.col("num_records") - F.col("actual_positive")).alias("false_positive_rate"),
+    )

@@ -24,12 +24,15 @@ from quarry.operators.joins import join_inner, join_inner_broadcast
 from quarry.operators.layout import rebalance
 from quarry.operators.models import (
     compare_models,
+    cross_validated_areas,
     fit_pipeline,
     forest_classifier,
+    held_out_area,
     keyed_split,
     logistic_classifier,
     positive_probability,
     random_split,
+    rates_by_group,
     train_test_split,
 )
 from quarry.plans.duckdb_sql import pct
@@ -366,6 +369,35 @@ def compare_income_models(spark: SparkSession, csv_path: str) -> DataFrame:
     )
 
 
+def income_model_fairness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the logistic income model is right or wrong about each sex and race,
+    on the test records."""
+    train, test = keyed_train_test(spark, data_dir)
+    model = fit_pipeline(train, CENSUS_CATEGORICAL, CENSUS_NUMERIC, logistic_classifier(20, 0.01))
+    return rates_by_group(model.transform(test), ["sex", "race"])
+
+
+PENALTIES = (0.0001, 0.001, 0.01, 0.1)
+
+
+def tune_income_model(spark: SparkSession, data_dir: str, model_path: str) -> DataFrame:
+    """Choose the L2 penalty of the logistic income model by cross-validation.
+
+    The penalty with the highest mean area over five folds of the training records
+    wins, the larger one on a tie. The model with it is fitted on all training
+    records, measured on the test records, and saved at `model_path` with its
+    feature stages; it replaces a model saved there before.
+    """
+    train, test = keyed_train_test(spark, data_dir)
+    areas = cross_validated_areas(train, "record_id", CENSUS_CATEGORICAL, CENSUS_NUMERIC, PENALTIES)
+    best = max(PENALTIES, key=lambda penalty: (areas[penalty], penalty))
+    model = fit_pipeline(train, CENSUS_CATEGORICAL, CENSUS_NUMERIC, logistic_classifier(20, best))
+    model.write().overwrite().save(model_path)
+    area = held_out_area(model.transform(test))
+    rows = [(penalty, areas[penalty], penalty == best, area if penalty == best else None) for penalty in PENALTIES]
+    return spark.createDataFrame(rows, "reg_param double, mean_auc_roc double, chosen boolean, test_auc_roc double")
+
+
 # ---------------------------------------------------------------- lookup joins
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.operators.descent import descend
 from quarry.operators.layout import materialize
 from quarry.operators.vectors import (
     checked_width,
@@ -169,3 +170,8 @@ FROM per_pos p JOIN (SELECT label, count(*) AS num_rows FROM feature_matrix GROU
   ON p.label = n.label
 GROUP BY p.label, n.num_rows
 """
+
+
+def gradient_descent_training(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Twenty synchronous steps of a linear classifier over the labelled matrix, each reported."""
+    return descend(read_table(spark, data_dir, "feature_matrix"), FEATURE_WIDTH, steps=20)
