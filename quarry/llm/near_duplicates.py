@@ -18,7 +18,9 @@ linked documents form groups.
 
 A pair at the threshold stays together for one level with a chance of
 `percent` / 100, so `trees` trees miss it with a chance of
-(1 - (percent / 100) ** levels) ** trees: under 10^-6 for the usual one or two levels.
+(1 - (percent / 100) ** levels) ** trees. At 80 percent and 16 trees that is 10^-7 for
+two levels and 10^-5 for three; most nodes are small after one. Comparing by sketch
+misses another 10^-6 of such pairs at most.
 
 Null and empty texts, and texts without words, link with nothing. A null id is
 never the id of a group with other ids. Rows that repeat an id are treated by
@@ -43,8 +45,8 @@ from quarry.operators.joins import broadcast_if_small
 
 SKETCH_TOKENS = 64
 LEVELS = 8
-#: Sketches may differ by so much more than their sets: over four standard deviations.
-SKETCH_SLACK = 0.17
+#: Sketches may differ by so much more than their sets: over five standard deviations.
+SKETCH_SLACK = 0.26
 TEXT_BYTES = 8_000_000
 BLOCK_SHINGLES = 1_000_000
 
@@ -56,7 +58,7 @@ _SEEDS = _rng.integers(1, 2**63, (SKETCH_TOKENS, 2), dtype=np.uint64) | np.uint6
 
 
 def near_duplicates(
-    docs: DataFrame, width: int = 5, percent: int = 80, trees: int = 10, node_limit: int = 256
+    docs: DataFrame, width: int = 5, percent: int = 80, trees: int = 16, node_limit: int = 256
 ) -> DataFrame:
     """One row per document: doc_id, text_key (hash of the text), n_shingles,
     component_id (smallest doc_id of its group) and kept (doc_id = component_id)."""
