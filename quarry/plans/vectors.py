@@ -97,8 +97,8 @@ def gradient_allreduce_rows(spark: SparkSession, data_dir: str, rejects_path: st
     """Every valid distinct delivery with its step's element-wise gradient sum.
 
     The distinct deliveries and the per-step sums are each computed once (checkpointed,
-    which also cuts their lineage); the sums are broadcast to the deliveries when their row count is within
-    bounds, so a step holding most deliveries is never shuffled.
+    which also cuts their lineage). The sums are broadcast to the deliveries when their
+    rows and bytes are within bounds, so a step holding most deliveries is never shuffled.
     """
     valid = materialize(load_valid_gradients(spark, data_dir, rejects_path))
     return with_vector_total(valid, "grad", GRADIENT_WIDTH, ["step"], "grad_total").select(
