@@ -4,16 +4,22 @@ Rows with equal vectors are one class, so copies cost nothing further.
 
 1. A first neighbour graph comes from sorting the classes by the signs of random
    projections, several times over, and comparing each with those around it.
-2. In each round, the neighbours of a class, and the classes that it is a
+2. More such orders follow until they would bring together nearly all linked pairs.
+   Two vectors at the threshold meet in an order with a chance that depends on how
+   crowded their surroundings are, so the number needed grows with the table. It is
+   measured on made-up partners, exactly at the threshold, of a sample of vectors with
+   links and one of vectors without, and so also where links are rare or absent.
+3. In each round, the neighbours of a class, and the classes that it is a
    neighbour of, meet at it and are compared with each other. Each keeps its
    `neighbours` best. Every similarity at or over the threshold that turns up is
    kept as a link, whether or not it fits into a list.
-3. Links join classes to groups. A list in which all entries pass the threshold
+4. Links join classes to groups. A list in which all entries pass the threshold
    is saturated: it may have more links than it can hold. Such lists are enlarged
    to the whole group, which is compared in blocks, so no task holds all of it
    and the counts of links are exact within groups.
-4. A sample of about `AUDITED` vectors is compared with all others. While less than `recall` of
-   their links lie within the groups, the descent goes on with longer lists.
+5. About `AUDITED` of all vectors and as many of those with links are compared with all
+   others. While less than `recall` of their links lie within the groups, the search goes
+   on with more orders and longer lists.
 
 Cosines are taken in double precision. Null and zero vectors and those with null
 or non-finite components link with nothing, nor do vectors of different lengths.
@@ -35,10 +41,11 @@ from quarry.llm.groups import starts_of, whole_groups
 from quarry.llm.storage import RunTables
 
 ORDERS = 4
-PLANES = 24
+PLANES = 48
 AROUND = 256
 BLOCK = 1024
 AUDITED = 200
+PARTNERED = 1000
 
 _FOUND = "a long, b long, similarity double"
 
@@ -56,19 +63,26 @@ def near_vectors(
     classes = tables.write(classes, "classes")
 
     compare = partial(_neighbours, threshold=threshold, most=neighbours)
-    dims = F.size("embedding").alias("dims")
-    ordered = classes.select("key", "embedding", dims).mapInArrow(_orders, f"dims int, nth int, code long, key long, embedding {_kind(classes)}")
-    ordered = ordered.repartitionByRange("dims", "nth", "code", "key").sortWithinPartitions("dims", "nth", "code", "key")
-    found = tables.write(ordered.mapInArrow(partial(_around, compare=compare), _FOUND), "round-0")
-    links, lists, done = found.where("similarity is null"), _best(found, neighbours), 0
+    ordered = _in_orders(classes, range(ORDERS), set(), threshold)
+    found = tables.write(ordered.mapInArrow(partial(_around, compare=compare, width=AROUND), _FOUND), "round-0")
+    links, lists, done, orders = found.where("similarity is null"), _best(found, neighbours), 0, ORDERS
     while True:
+        compare = partial(_neighbours, threshold=threshold, most=0)
+        apart = _partnered(lists, threshold)
+        missed = [(1 - recall) * len(keys) for keys in apart]
+        while any(len(keys) > most for keys, most in zip(apart, missed)):
+            ordered = _in_orders(classes, range(orders, orders + ORDERS), set().union(*apart), threshold)
+            met = tables.write(ordered.mapInArrow(partial(_around, compare=compare, width=BLOCK), _FOUND), f"orders-{orders}")
+            links = links.union(met.where("a <> b"))
+            together = {row.a for row in met.where("a = b").select("a").distinct().collect()}
+            apart, orders = [keys - together for keys in apart], orders + ORDERS
         for done in range(done + 1, done + 1 + rounds):
             compare = partial(_neighbours, threshold=threshold, most=neighbours)
             found = tables.write(_meetings(lists, classes).mapInArrow(partial(_at_hubs, compare=compare), _FOUND), f"round-{done}")
             links = links.union(found.where("similarity is null"))
             lists = tables.write(_best(lists.union(found), neighbours), f"lists-{done}")
         groups = connected_components(links.select("a", "b"), tables, f"groups-{done}")
-        grouped = classes.join(groups.withColumnRenamed("node", "key"), "key", "left")
+        grouped = classes.join(groups.withColumnRenamed("node", "key"), "key", "left").withColumn("grouped", F.col("component").isNotNull())
         grouped = tables.write(grouped.withColumn("component", F.coalesce("component", "key")), f"grouped-{done}")
         if _audit(grouped, threshold) >= recall:
             break
@@ -92,6 +106,23 @@ def _kind(df: DataFrame) -> str:
     return df.schema["embedding"].dataType.simpleString()
 
 
+def _in_orders(classes: DataFrame, orders: range, partnered: set[int], threshold: float) -> DataFrame:
+    """The classes sorted in each of `orders`, and among them the places of partners made up for some."""
+    rows = classes.select("key", "embedding", F.size("embedding").alias("dims")).mapInArrow(
+        partial(_orders, orders=orders, partnered=np.array(sorted(partnered), np.int64), threshold=threshold),
+        f"dims int, nth int, code long, key long, embedding {_kind(classes)}",
+    )
+    return rows.repartitionByRange("dims", "nth", "code", "key").sortWithinPartitions("dims", "nth", "code", "key")
+
+
+def _partnered(lists: DataFrame, threshold: float) -> list[set[int]]:
+    """Samples of the classes with links and of those without. Those with saturated lists are left to the descent."""
+    ends = lists.groupBy("a").agg(F.min("similarity").alias("least"), F.max("similarity").alias("most"))
+    ends = ends.where(F.col("least") < threshold)
+    kinds = (ends.where(F.col("most") >= threshold), ends.where(F.col("most") < threshold))
+    return [{row.a for row in kind.orderBy(F.xxhash64("a", F.lit(3))).limit(PARTNERED).select("a").collect()} for kind in kinds]
+
+
 def _best(found: DataFrame, neighbours: int) -> DataFrame:
     """The `neighbours` most similar of each class."""
     best = Window.partitionBy("a").orderBy(F.desc("similarity"), "b")
@@ -129,26 +160,47 @@ def _unit(column: pa.Array) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def _orders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each class in `ORDERS` orders, by the signs of its projections."""
+def _orders(
+    batches: Iterator[pa.RecordBatch], orders: range, partnered: np.ndarray, threshold: float
+) -> Iterator[pa.RecordBatch]:
+    """Each class in each of `orders`, by the signs of its projections; partners have no embedding."""
     for batch in batches:
         for size in np.unique(batch["dims"].to_numpy()).tolist():
             part = batch.filter(pa.compute.equal(batch["dims"], size))
-            unit = _unit(part["embedding"])
-            for nth in range(ORDERS):
+            unit, keys = _unit(part["embedding"]), part["key"].to_numpy()
+            chosen = np.flatnonzero(np.isin(keys, partnered))
+            partners = [_partner(unit[i], int(keys[i]), threshold) for i in chosen]
+            unit, keys = np.concatenate([unit, np.reshape(partners, (-1, size))]), np.concatenate([keys, keys[chosen]])
+            embedding = pa.concat_arrays([part["embedding"], pa.nulls(len(chosen), part["embedding"].type)])
+            dims = pa.array(np.full(len(keys), size, np.int32))
+            for nth in orders:
                 planes = np.random.default_rng([nth, size]).standard_normal((size, PLANES))
                 code = (unit @ planes > 0) @ (1 << np.arange(PLANES, dtype=np.int64))
-                columns = [part["dims"], pa.array(np.full(len(code), nth, np.int32)), pa.array(code), part["key"], part["embedding"]]
+                columns = [dims, pa.array(np.full(len(code), nth, np.int32)), pa.array(code), pa.array(keys), embedding]
                 yield pa.RecordBatch.from_arrays(columns, ["dims", "nth", "code", "key", "embedding"])
 
 
-def _around(batches: Iterator[pa.RecordBatch], compare: partial) -> Iterator[pa.RecordBatch]:
+def _partner(unit: np.ndarray, key: int, threshold: float) -> np.ndarray:
+    """A vector whose cosine with `unit` is the threshold, the same one for a key each time."""
+    aside = np.random.default_rng(key % 2**64).standard_normal(len(unit))
+    aside -= (aside @ unit) * unit
+    return threshold * unit + np.sqrt(max(0, 1 - threshold**2)) * aside / max(np.linalg.norm(aside), 1e-9)
+
+
+def _around(batches: Iterator[pa.RecordBatch], compare: partial, width: int) -> Iterator[pa.RecordBatch]:
+    """Compare `width` classes at a time. A class that meets its partner is given as a pair with itself."""
     for batch in batches:
         bounds = np.append(starts_of(batch, ["dims", "nth"]), batch.num_rows)
         for begin, end in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
-            for at in range(begin, end, AROUND):
-                part = batch.slice(at, min(AROUND, end - at))
-                yield _pairs([compare(part["key"].to_numpy(), _unit(part["embedding"]))])
+            for at in range(begin, end, width):
+                part = batch.slice(at, min(width, end - at))
+                real = part.filter(part["embedding"].is_valid())
+                keys = real["key"].to_numpy()
+                met = np.intersect1d(keys, part.filter(part["embedding"].is_null())["key"].to_numpy())
+                found = [(met, met, np.full(len(met), np.nan))]
+                if len(keys):
+                    found.append(compare(keys, _unit(real["embedding"])))
+                yield _pairs(found)
 
 
 def _at_hubs(batches: Iterator[pa.RecordBatch], compare: partial) -> Iterator[pa.RecordBatch]:
@@ -212,8 +264,9 @@ def _count(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.R
 
 def _audit(grouped: DataFrame, threshold: float) -> float:
     """The share of the links of a sample of classes that lie within the groups."""
-    size = F.lit(max(1, grouped.count()))
-    sample = grouped.where(F.pmod(F.xxhash64("key", F.lit(2)), size) < AUDITED).select("key", "component", "embedding").collect()
+    sizes = grouped.agg(F.count("*"), F.count_if("grouped")).first()
+    chosen = [F.pmod(F.xxhash64("key", F.lit(2)), F.lit(max(1, size))) < AUDITED for size in sizes]
+    sample = grouped.where(chosen[0] | (F.col("grouped") & chosen[1])).select("key", "component", "embedding").collect()
     tests: dict[int, list] = {}
     for row in sample:
         tests.setdefault(len(row.embedding), []).append(row)
@@ -221,6 +274,7 @@ def _audit(grouped: DataFrame, threshold: float) -> float:
         partial(_audited, tests=tests, threshold=threshold), "links long, within long"
     )
     links, within = found.agg(F.sum("links"), F.sum("within")).first()
+    # Without any link among all these, the partners alone vouch for the search.
     return within / links if links else 1.0
 
 

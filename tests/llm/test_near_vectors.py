@@ -40,5 +40,19 @@ def test_links_match_all_pairs(spark, monkeypatch):
     assert found == expected(rows)
 
 
+def test_rare_links_in_a_large_table(spark):
+    """Random vectors, 400 of which have a made-up near-duplicate."""
+    rng = np.random.default_rng(7)
+    vectors = rng.normal(size=(60_000, 32))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    aside = rng.normal(size=(400, 32))
+    aside -= (aside * vectors[:400]).sum(axis=1, keepdims=True) * vectors[:400]
+    twins = 0.953 * vectors[:400] + np.sqrt(1 - 0.953**2) * aside / np.linalg.norm(aside, axis=1, keepdims=True)
+    rows = list(enumerate(np.concatenate([vectors, twins]).tolist()))
+    found = N.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>").repartition(8))
+    pairs = {(r.vec_id, r.component_id) for r in found.where("not kept").collect()}
+    assert len(pairs & {(60_000 + i, i) for i in range(400)}) >= 396
+
+
 def test_empty_table(spark):
     assert N.near_vectors(spark.createDataFrame([], SCHEMA)).count() == 0
