@@ -10,7 +10,8 @@ are one forest, in which all blocks of a depth are handled at once.
 
 References are decoded, white space inside a block becomes one space, and blocks
 are joined by newlines in page order. Scripts, styles and the head are never
-text. Null and empty pages have an empty text; broken markup is read leniently.
+text; formulas are, without the source in their annotations. Null and empty pages
+have an empty text; broken markup is read leniently.
 """
 
 from __future__ import annotations
@@ -30,7 +31,9 @@ from quarry.llm.words import slices
 
 HTML_BYTES = 8_000_000
 
-_HIDDEN = {"script", "style", "head", "noscript", "template", "svg", "iframe", "object", "select", "textarea", "math"}
+_HIDDEN = {"script", "style", "head", "noscript", "template", "svg", "iframe", "object", "select", "textarea", "title", "annotation", "annotation-xml"}
+#: What may stand in a head. Anything else ends one whose end tag is left out.
+_IN_HEAD = {"html", "head", "title", "base", "link", "meta", "style", "script", "noscript", "template"}
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 _BLOCKS = set(
     "address article aside blockquote body caption center dd details dialog dir div dl dt fieldset figcaption figure "
@@ -73,6 +76,11 @@ class _Page(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag == "br":
             self.pieces.append(" ")
+        if self.hidden == ["head"] and tag != "head":
+            if tag not in _IN_HEAD:
+                self.hidden = []
+            elif tag in _HIDDEN:
+                self.hidden.append(tag)
         if self.hidden or tag in _VOID:
             return
         if tag in _HIDDEN:
@@ -105,6 +113,8 @@ class _Page(HTMLParser):
                 del self.open[at:]
 
     def handle_data(self, data: str) -> None:
+        if self.hidden == ["head"] and data.strip():
+            self.hidden = []
         if not self.hidden:
             self.pieces.append(data)
             if self.links:

@@ -30,6 +30,21 @@ def test_unseen_layouts(spark, pages):
     assert M.extract_main_text(table.limit(0), M.fit_content_model(labelled)).count() == 0
 
 
+@pytest.mark.parametrize("page", [
+    "<html><head><title>t</title><meta charset=utf-8><style>p {}</style><body><p>First<p>Second</body></html>",
+    "<head><script>a()</script><noscript><p>no</p></noscript><p>First</p><p>Second</p>",
+    "<head><title>t</title> First<p>Second",
+    "<title>t</title><p>First<p>Second",
+])
+def test_head_without_end_tag(page):
+    assert [text for _, text in M._Page(page).runs] == ["First", "Second"]
+
+
+def test_formulas_are_text():
+    formula = "<math><semantics><mrow><mi>x</mi><mo>=</mo><mn>1</mn></mrow><annotation>x = 1</annotation></semantics></math>"
+    assert [text for _, text in M._Page(f"<article><p>If {formula}, stop.</p></article>").runs] == ["If x=1, stop."]
+
+
 def test_beliefs_match_enumeration(pages):
     forest = M._Forest([M._Page("<div><p>a</p><ul><li>b<li>c</ul></div>"), M._Page("x")])
     rng = M.np.random.default_rng(1)
