@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.words import slices
+from quarry.operators.joins import broadcast_if_small
 
 UNKNOWN = "und"
 TEXT_BYTES = 16_000_000
@@ -88,7 +89,7 @@ def fit_language_model(labelled: DataFrame, rows_per_language: int = 1000, penal
     """Learn from a random sample of about `rows_per_language` whole texts of each value of lang."""
     labelled = labelled.select("text", "lang").where("text is not null and lang is not null")
     sizes = labelled.groupBy("lang").agg((rows_per_language / F.count("*")).alias("share"))
-    sample = labelled.join(F.broadcast(sizes.limit(10_000)), "lang").where(F.rand(11) < F.col("share"))
+    sample = labelled.join(broadcast_if_small(sizes), "lang").where(F.rand(11) < F.col("share"))
     word = F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}[\p{L}\p{M}]*"), 0)).alias("word")
     words = sample.select("lang", word).groupBy("lang", "word").count()
     starts = F.sequence(F.lit(1), F.length("word"))
@@ -163,7 +164,7 @@ def _viterbi(scores: np.ndarray, numbers: np.ndarray, starts: np.ndarray, penalt
     begins, lengths = starts[order], -counts[order]
     total = np.zeros((len(order), scores.shape[1]))
     stays = np.ones((len(numbers), scores.shape[1]), bool)
-    before = np.zeros(len(numbers), np.int16)
+    before = np.zeros(len(numbers), np.int32)
     active = np.searchsorted(lengths, -np.arange(int(-lengths[0])), side="left")
     for step, n in enumerate(active.tolist()):
         at, now = begins[:n] + step, total[:n]
@@ -173,7 +174,7 @@ def _viterbi(scores: np.ndarray, numbers: np.ndarray, starts: np.ndarray, penalt
             stays[at], before[at] = now >= change, best
             np.maximum(now, change, out=now)
         now += scores[numbers[at]]
-    state, path = total.argmax(axis=1), np.zeros(len(numbers), np.int16)
+    state, path = total.argmax(axis=1), np.zeros(len(numbers), np.int32)
     for step, n in reversed(list(enumerate(active.tolist()))):
         at = begins[:n] + step
         path[at] = state[:n]

@@ -30,6 +30,12 @@ def test_viterbi_finds_the_best_path():
         assert math.isclose(value(path[a:b]), max(map(value, itertools.product(range(3), repeat=b - a))))
 
 
+def test_every_label_is_learned(spark):
+    """Made-up labels, more than ten thousand."""
+    labelled = spark.range(10_500).select(F.lit("ab").alias("text"), F.concat(F.lit("x"), "id").alias("lang"))
+    assert len(L.fit_language_model(labelled).languages) == 10_500
+
+
 def test_odd_texts_and_spans(spark):
     greek, latin = "το παιδί τρώει ένα μήλο στο σπίτι ", "the child eats an apple in the house "
     labelled = spark.createDataFrame([(greek * 5, "el"), (latin * 5, "en"), (latin, None), (None, "en")], "text string, lang string")
