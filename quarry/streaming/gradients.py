@@ -35,7 +35,7 @@ def gradient_stream(spark: SparkSession, source_dir: str, max_files_per_trigger:
 
 
 def _write_batch(out_dir: str, width: int):
-    totals = Publisher(f"{out_dir}/totals")
+    totals = Publisher(f"{out_dir}/totals", one_file=False)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         # Two outputs read the batch: keep it so the batch plan runs once.

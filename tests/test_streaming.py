@@ -10,7 +10,7 @@ from quarry.plans import vectors as vector_jobs
 from quarry.sources.files import read_table
 from quarry.streaming import gradients as G
 from quarry.streaming import trips as S
-from quarry.streaming.published import Publisher
+from quarry.streaming.published import Publisher, read_newest
 
 
 def _waves(spark, data_dir, table, landing):
@@ -83,3 +83,12 @@ def test_a_failed_batch_leaves_the_last_summary(spark, sf001, tmp_path, monkeypa
     monkeypatch.undo()
     S.hourly_counts_stream(spark, landing, f"{base}/out", f"{base}/ck").awaitTermination()
     assert spark_rows(S.read_summary_table(spark, f"{base}/out")) == spark_rows(trip_jobs.hourly_trip_profile(spark, sf001))
+
+
+def test_large_results_are_written_by_many_tasks(spark, tmp_path):
+    totals = Publisher(str(tmp_path), one_file=False)
+    totals.publish(spark.range(100).repartition(4), 0)
+    assert len(list(tmp_path.glob("batch=0/*.parquet"))) == 4
+    spark.range(7).write.parquet(f"{tmp_path}/batch=1")
+    (tmp_path / "batch=1/_SUCCESS").unlink()
+    assert read_newest(spark, str(tmp_path)).count() == 100
