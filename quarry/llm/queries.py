@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import bpe, decontamination, language, near_duplicates, near_vectors, secret_scan, sharding
+from quarry.llm import bpe, decontamination, language, near_duplicates, near_vectors, secret_scan, sharding, token_counts
 from quarry.sources.files import read_table
 
 
@@ -82,3 +82,10 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
 def vector_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Links and group of each embedding, by a cosine of at least 0.95."""
     return near_vectors.near_vectors(read_table(spark, sf_dir, "embeddings"), threshold=0.95)
+
+
+def document_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Tokens of each document, and whether it is longer than a context of 1024."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    counts = token_counts.count_tokens(read_table(spark, sf_dir, "documents"), tokenizer)
+    return counts.withColumn("over_limit", F.col("n_tokens") > 1024)
