@@ -7,14 +7,18 @@ are shuffled for that.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DateType, StringType, StructField, StructType
 
-from quarry.functions.measures import exact_sum_rounded
+from quarry.functions.instants import microseconds
+from quarry.functions.measures import exact_sum_rounded, percentage
 from quarry.operators.cleaning import filter_valid_strict
 from quarry.operators.joins import broadcast_if_small
 from quarry.operators.layout import materialize
 from quarry.operators.ranking import running_totals
+from quarry.operators.runs import runs_of
+from quarry.sources.dated import DatedTable
 
 PICKUP, DROPOFF = "tpep_pickup_datetime", "tpep_dropoff_datetime"
 
@@ -75,12 +79,6 @@ def zone_taxi_balance(trips: DataFrame) -> DataFrame:
     return hours.withColumn("balance", F.sum(F.col("dropoffs") - F.col("pickups")).over(so_far))
 
 
-def _microseconds(ts: str) -> Column:
-    """Wall-clock microseconds since 1970, whatever the session's time zone."""
-    seconds = F.unix_date(F.to_date(ts)).cast("long") * 86400 + F.hour(ts) * 3600 + F.minute(ts) * 60
-    return seconds * 1_000_000 + (F.date_part(F.lit("second"), ts) * 1_000_000).cast("long")
-
-
 def fleet_peak_by_day(trips: DataFrame) -> DataFrame:
     """The greatest number of trips under way on each day with a pickup, and its first instant.
 
@@ -104,7 +102,7 @@ def fleet_peak_by_day(trips: DataFrame) -> DataFrame:
         .select("event.*")
         .groupBy("at")
         .agg(F.sum("change").alias("change"), F.sum("pickups").alias("pickups"))
-        .withColumn("instant", _microseconds("at"))
+        .withColumn("instant", microseconds("at"))
     )
     under_way = running_totals(instants, [], "instant", ["change"], descending=False)
     busiest = F.max(F.struct("cum_change", -F.col("instant"), "at"))
@@ -150,32 +148,58 @@ def route_fare_outliers(trips: DataFrame) -> DataFrame:
     )
 
 
+def shared_rides(trips: DataFrame, minutes: int = 10) -> DataFrame:
+    """Per pickup zone, its trips of at most two passengers and the most pairs of them that could share a taxi.
+
+    Trips can share if they go to the same zone and leave at most `minutes` apart. Where
+    each trip leaves that soon after the one before, neighbours pair off, and of an odd
+    number one is left. So the pairs follow from the lengths of such runs.
+    """
+    route = ["PULocationID", "DOLocationID"]
+    usable = trips.where((F.col("passenger_count") <= 2) & F.col("DOLocationID").isNotNull())
+    runs = runs_of(distinct_trips(usable, *route, PICKUP), route, PICKUP, f"{minutes} minutes")
+    zones = runs.groupBy("PULocationID").agg(F.sum("num").alias("num_trips"), F.sum(F.floor(F.col("num") / 2)).alias("shared_pairs"))
+    return zones.withColumn("saved_pct", percentage("shared_pairs", "num_trips"))
+
+
+def accepted_trips(spark: SparkSession, path: str, schema: StructType) -> DatedTable:
+    """The accepted trips stored under `path`, kept by pickup date; `schema` is that of the feed."""
+    return DatedTable(spark, path, StructType([*schema, StructField("pickup_date", DateType())]), "pickup_date")
+
+
+def rejected_trips(spark: SparkSession, path: str, schema: StructType) -> DatedTable:
+    """The trips set aside under `path`, kept by pickup date, with the columns that failed."""
+    more = [StructField("pickup_date", DateType()), StructField("failed_columns", ArrayType(StringType()))]
+    return DatedTable(spark, path, StructType([*schema, *more]), "pickup_date")
+
+
 def take_in_feed(trips: DataFrame, accepted_path: str, rejected_path: str) -> DataFrame:
     """Store the trips of the feed, each once, and return a tally per pickup date.
 
-    Accepted trips replace those at `accepted_path`, one folder per pickup date.
-    Rejected ones replace those at `rejected_path`, with the names of the columns
-    that failed in `failed_columns`. The tally is read from what was stored.
+    Accepted trips replace those at `accepted_path` (see `accepted_trips`). Rejected ones
+    replace those at `rejected_path`, with the names of the columns that failed in
+    `failed_columns`. Either table changes as a whole, so one that cannot be written stays
+    as it was. The tally is read from what was stored.
     """
     spark = trips.sparkSession
     dated = trips.withColumns({"pickup_date": F.to_date(PICKUP), "failed_columns": failed_checks()})
     accepted = dated.where(F.size("failed_columns") == 0).drop("failed_columns").dropDuplicates(["trip_id"])
     rejected = dated.where(F.size("failed_columns") > 0).dropDuplicates(["trip_id"])
-    # Rebalancing gives each date few files and splits a date that is too large for one task.
-    accepted.hint("rebalance", "pickup_date").write.mode("overwrite").partitionBy("pickup_date").parquet(accepted_path)
-    rejected.write.mode("overwrite").parquet(rejected_path)
+    stored = accepted_trips(spark, accepted_path, trips.schema)
+    aside = rejected_trips(spark, rejected_path, trips.schema)
+    stored.replace(accepted)
+    aside.replace(rejected)
 
-    stored = spark.read.schema(accepted.schema).parquet(accepted_path).groupBy("pickup_date")
-    aside = spark.read.schema(rejected.schema).parquet(rejected_path).groupBy("pickup_date")
+    stored, aside = stored.read().groupBy("pickup_date"), aside.read().groupBy("pickup_date")
     stored = stored.agg(F.count("*").alias("accepted"), exact_sum_rounded("total_amount").alias("revenue"))
     aside = aside.agg(F.count("*").alias("rejected"))
     rows = dated.groupBy("pickup_date").agg(F.count("*").alias("num_rows"))
-    accepted_trips, rejected_trips = (F.coalesce(c, F.lit(0)) for c in ("accepted", "rejected"))
+    n_accepted, n_rejected = (F.coalesce(c, F.lit(0)) for c in ("accepted", "rejected"))
     return rows.join(stored, "pickup_date", "left").join(aside, "pickup_date", "left").select(
         "pickup_date",
         "num_rows",
-        (F.col("num_rows") - accepted_trips - rejected_trips).alias("resent_rows"),
-        accepted_trips.alias("accepted_trips"),
-        rejected_trips.alias("rejected_trips"),
+        (F.col("num_rows") - n_accepted - n_rejected).alias("resent_rows"),
+        n_accepted.alias("accepted_trips"),
+        n_rejected.alias("rejected_trips"),
         F.coalesce("revenue", F.lit(0.0)).alias("accepted_revenue"),
     )

@@ -54,17 +54,23 @@ def train_test_split(
     return df.where(side == "train"), df.where(side == "test")
 
 
-# Partitions of training rows. Random forests draw their samples by partition, so
-# this number is part of a model's settings and does not follow the cluster's size.
-TRAINING_PARTITIONS = 16
+# Random forests draw their samples by partition, so the number of partitions is part of a
+# model's settings. It follows the number of rows and not the cluster's size.
+LEAST_TRAINING_PARTITIONS = 16
+ROWS_PER_TRAINING_PARTITION = 100_000
 
 
-def training_layout(df: DataFrame, partitions: int = TRAINING_PARTITIONS) -> DataFrame:
-    """The rows in an order and partitions that depend on their values alone.
+def training_partitions(rows: int) -> int:
+    """The partitions in which as many training rows are laid out by default."""
+    return max(LEAST_TRAINING_PARTITIONS, -(-rows // ROWS_PER_TRAINING_PARTITION))
 
-    Models whose fitting draws on the layout are thus the same for the same rows.
-    Raise `partitions` for training sets that would not fit into as many tasks.
+
+def training_layout(df: DataFrame, partitions: int | None = None) -> DataFrame:
+    """The rows in an order and `partitions` (by default, see above) that depend on their values alone.
+
+    Models whose fitting draws on the layout are thus the same for the same rows, on any cluster.
     """
+    partitions = partitions or training_partitions(df.count())
     place = F.xxhash64(*df.columns)
     return df.repartition(partitions, place).sortWithinPartitions(place, *df.columns)
 
@@ -82,14 +88,14 @@ def forest_classifier(trees: int = 100, seed: int = 42, depth: int = 5) -> Rando
 
 
 def fit_pipeline(
-    train: DataFrame, categorical: Sequence[str], numeric: Sequence[str], classifier
+    train: DataFrame, categorical: Sequence[str], numeric: Sequence[str], classifier, partitions: int | None = None
 ) -> PipelineModel:
     """Fit the feature stages and `classifier` on training rows only.
 
     The training rows are laid out by value (see `training_layout`) and kept cached while the
     stages make their passes over them, then released.
     """
-    with cached(training_layout(train)) as rows:
+    with cached(training_layout(train, partitions)) as rows:
         return Pipeline(stages=feature_stages(categorical, numeric) + [classifier]).fit(rows)
 
 
@@ -122,6 +128,7 @@ def compare_models(
     numeric: Sequence[str],
     classifiers: Mapping[str, object],
     prefer: str | None = None,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Fit the features once on `train`, fit every classifier on them, and score all
     on the same `test` rows.
@@ -131,7 +138,7 @@ def compare_models(
     """
     spark = train.sparkSession
     results = []
-    with cached(training_layout(train)) as rows:
+    with cached(training_layout(train, partitions)) as rows:
         features = fit_features(rows, categorical, numeric)
         with cached(features.transform(rows).select("features", "label")) as fitted_train, cached(
             features.transform(test).select("features", "label")
@@ -162,6 +169,7 @@ def cross_validated_areas(
     penalties: Sequence[float],
     max_iter: int = 20,
     folds: int = 5,
+    partitions: int | None = None,
 ) -> dict[float, float]:
     """Mean exact ROC AUC of a logistic regression for each L2 penalty, over `folds` folds.
 
@@ -175,7 +183,7 @@ def cross_validated_areas(
 
     @inheritable_thread_target(train.sparkSession)
     def areas(held_out: int) -> list[float]:
-        with cached(training_layout(train.where(fold != held_out))) as rows:
+        with cached(training_layout(train.where(fold != held_out), partitions)) as rows:
             features = fit_features(rows, categorical, numeric)
             with cached(features.transform(rows).select("features", "label")) as fitted:
                 models = classifier.fit(fitted, settings)

@@ -5,10 +5,13 @@ The `*_SQL` constants restate the results in DuckDB SQL over the same tables, fo
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from quarry.operators import fleet
-from quarry.plans.duckdb_sql import sum2
+from quarry.operators import fares, fleet
+from quarry.operators.models import train_test_split
+from quarry.plans.duckdb_sql import pct, sum2
 from quarry.sources.files import read_table
 
 _VALID = "fare_amount > 0 AND trip_distance > 0 AND total_amount > 0 AND passenger_count > 0"
@@ -97,3 +100,32 @@ SELECT CAST(tpep_pickup_datetime AS DATE) AS pickup_date, count(*) AS num_rows,
          AS accepted_revenue
 FROM trips GROUP BY 1
 """
+
+
+def shared_ride_potential(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many trips of each zone sharing could save: two parties to one zone within ten minutes."""
+    return fleet.shared_rides(read_table(spark, data_dir, "taxi_trips"))
+
+
+SHARED_RIDE_POTENTIAL_SQL = _TRIPS_CTE + f"""
+, rides AS (
+  SELECT PULocationID, DOLocationID, tpep_pickup_datetime AS t,
+         lag(t) OVER (PARTITION BY PULocationID, DOLocationID ORDER BY t) AS before
+  FROM trips WHERE passenger_count <= 2 AND DOLocationID IS NOT NULL
+), runs AS (
+  SELECT *, count(*) FILTER (WHERE before IS NULL OR t - before > INTERVAL 10 MINUTES)
+            OVER (PARTITION BY PULocationID, DOLocationID ORDER BY t) AS run FROM rides
+), lengths AS (SELECT PULocationID, DOLocationID, run, count(*) AS n FROM runs GROUP BY ALL),
+zones AS (SELECT PULocationID, sum(n) AS num_trips, sum(n // 2) AS shared_pairs FROM lengths GROUP BY 1)
+SELECT *, {pct('shared_pairs', 'num_trips')} AS saved_pct FROM zones
+"""
+
+
+def trip_fare_estimates(spark: SparkSession, data_dir: str, model_path: str) -> DataFrame:
+    """What the held-out trips should have cost, by a model that is learned from the others and saved."""
+    trips = read_table(spark, data_dir, "taxi_trips").where(~F.isnan("fare_amount"))
+    trips = fleet.distinct_trips(trips, "fare_amount", *fares.FARE_COLUMNS)
+    train, test = train_test_split(trips, key="trip_id")
+    fares.fit_fare_model(train).write().overwrite().save(model_path)
+    estimated = fares.estimate_fares(test, PipelineModel.load(model_path))
+    return estimated.select("trip_id", "fare_amount", "estimated_fare")

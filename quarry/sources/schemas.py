@@ -100,3 +100,9 @@ CENSUS_NUMERIC = (
 )
 CENSUS_TARGET = "income"
 CENSUS_POSITIVE = ">50K"
+
+# User events, of any type, with free properties as JSON text.
+EVENT_SCHEMA = (
+    StructType().add("event_id", "long").add("ts", "timestamp_ntz").add("user_id", "long")
+    .add("event_type", "string").add("value", "double").add("props", "string")
+)

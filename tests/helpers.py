@@ -5,7 +5,10 @@ import math
 import duckdb
 import numpy as np
 
-TABLES = ("taxi_trips", "taxi_zones", "census_income", "gradient_shards", "feature_matrix")
+TABLES = (
+    "taxi_trips", "taxi_zones", "census_income", "gradient_shards", "feature_matrix",
+    "orders", "customer", "nation", "region", "events",
+)
 
 
 def duck(data_dir):

@@ -1,11 +1,13 @@
 """Fleet reports: DuckDB comparisons and made-up trips with overlaps, copies and odd dates."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import pytest
+from pyspark.ml import PipelineModel
+from pyspark.sql import functions as F
 
 from helpers import duck, duck_rows, spark_rows, sql_pairs
-from quarry.operators import fleet
+from quarry.operators import fares, fleet
 from quarry.plans import fleet as jobs
 from quarry.sources.schemas import TRIP_SCHEMA
 
@@ -39,10 +41,11 @@ def test_feed_intake_stores_each_trip_once(spark, request, tmp_path, folder):
     for _ in range(2):
         tally = jobs.trip_feed_intake(spark, data_dir, stored, f"{tmp_path}/rejected")
         assert spark_rows(tally) == duck_rows(con, jobs.TRIP_FEED_INTAKE_SQL)
-        kept = spark.read.parquet(stored)
+        feed = spark.read.parquet(f"{data_dir}/taxi_trips.parquet").schema
+        kept = fleet.accepted_trips(spark, stored, feed).read()
         totals = tally.selectExpr("sum(accepted_trips)", "sum(rejected_trips)").first()
         assert kept.count() == kept.select("trip_id").distinct().count() == totals[0]
-        assert spark.read.parquet(f"{tmp_path}/rejected").count() == totals[1]
+        assert fleet.rejected_trips(spark, f"{tmp_path}/rejected", feed).read().count() == totals[1]
 
 
 def test_feed_intake_names_every_failed_column(spark, tmp_path):
@@ -51,7 +54,39 @@ def test_feed_intake_names_every_failed_column(spark, tmp_path):
     tally = fleet.take_in_feed(trips, f"{tmp_path}/a", f"{tmp_path}/r").first()
     assert (tally.num_rows, tally.resent_rows, tally.accepted_trips, tally.rejected_trips) == (3, 1, 1, 1)
     assert tally.accepted_revenue != tally.accepted_revenue
-    assert spark.read.parquet(f"{tmp_path}/r").first().failed_columns == ["fare_amount", "passenger_count"]
+    rejected = fleet.rejected_trips(spark, f"{tmp_path}/r", TRIP_SCHEMA).read()
+    assert rejected.first().failed_columns == ["fare_amount", "passenger_count"]
+
+
+def test_a_failed_intake_leaves_the_earlier_trips(spark, tmp_path):
+    fleet.take_in_feed(trips_of(spark, {"trip_id": 1}), f"{tmp_path}/a", f"{tmp_path}/r")
+    broken = trips_of(spark, {"trip_id": 2}, {"trip_id": 3}).withColumn(
+        "extra", F.when(F.col("trip_id") == 3, F.raise_error(F.lit("disk full")).cast("double")).otherwise(0.0)
+    )
+    with pytest.raises(Exception, match="disk full"):
+        fleet.take_in_feed(broken, f"{tmp_path}/a", f"{tmp_path}/r")
+    assert [r.trip_id for r in fleet.accepted_trips(spark, f"{tmp_path}/a", TRIP_SCHEMA).read().collect()] == [1]
+
+
+def test_rides_pair_off_within_ten_minutes(spark):
+    def leave(trip_id, minute, **more):
+        start = datetime(2024, 1, 1, 23, 50) + timedelta(minutes=minute)
+        return ride(trip_id, start, start, **more)
+
+    trips = [leave(i, minute) for i, minute in enumerate([0, 10, 20, 31, 50])]  # runs of three, one and one
+    trips += [leave(4, 50), leave(6, 0, passenger_count=3.0), leave(7, 0, DOLocationID=9), leave(8, 5, DOLocationID=9)]
+    got = [tuple(r) for r in fleet.shared_rides(trips_of(spark, *trips)).collect()]
+    assert got == [(1, 7, 2, 28.57)]
+
+
+def test_fares_are_estimated_well_before_the_trip(spark, sf001, tmp_path):
+    found = jobs.trip_fare_estimates(spark, sf001, f"{tmp_path}/model").toPandas()
+    typical = duck(sf001).sql("SELECT median(fare_amount) FROM taxi_trips WHERE fare_amount > 0 AND trip_distance > 0").fetchall()[0][0]
+    error, plain = (found.estimated_fare - found.fare_amount).abs().median(), (typical - found.fare_amount).abs().median()
+    assert len(found) > 5000 and found.estimated_fare.between(0, 1e6).all() and error <= 0.5 * plain
+    model = PipelineModel.load(f"{tmp_path}/model")
+    new = trips_of(spark, {"trip_id": 1, "PULocationID": 999, "DOLocationID": None, "passenger_count": None})
+    assert 3 < fares.estimate_fares(new, model).first().estimated_fare < 30
 
 
 def test_peak_counts_trips_carried_over_midnight(spark):
@@ -81,6 +116,6 @@ def test_a_fare_at_the_limit_is_no_outlier(spark):
 
 def test_empty_feed(spark, tmp_path):
     none = trips_of(spark, {}).limit(0)
-    for report in (fleet.zone_taxi_balance, fleet.fleet_peak_by_day, fleet.route_fare_outliers):
+    for report in (fleet.shared_rides, fleet.zone_taxi_balance, fleet.fleet_peak_by_day, fleet.route_fare_outliers):
         assert report(none).collect() == []
     assert fleet.take_in_feed(none, f"{tmp_path}/a", f"{tmp_path}/r").collect() == []

@@ -15,3 +15,10 @@ def test_forest_is_the_same_from_any_partitions(spark):
         scored = M.score(model, rows).select("id", M.positive_probability().alias("p"))
         scores.append({r.id: r.p for r in scored.collect()})
     assert scores[0] == scores[1]
+
+
+def test_training_partitions_follow_the_rows(spark):
+    assert [M.training_partitions(n) for n in (0, 40_000, 1_600_001, 10**9)] == [16, 16, 17, 10_000]
+    rows = spark.range(50)
+    assert M.training_layout(rows, 3).rdd.getNumPartitions() == 3
+    assert M.training_layout(rows).rdd.getNumPartitions() == 16
