@@ -88,7 +88,7 @@ def customer_segments(orders: DataFrame, k: int = 4, attempts: int = 3) -> DataF
     if len(kinds) <= k:
         # No more different customers than segments: each kind is one.
         ordered = sorted(kinds, key=lambda kind: (-kind.total_spend, *kind))
-        schema = customers.select(*MEASURES).schema.add("segment", "int")
+        schema = customers.select(*MEASURES).schema.add("segment", "integer")
         segments = customers.sparkSession.createDataFrame([(*kind, i) for i, kind in enumerate(ordered, 1)], schema)
         return customers.join(F.broadcast(segments), list(MEASURES)).select("o_custkey", *MEASURES, "segment")
     spread = customers.agg(*[f(m) for m in MEASURES for f in (F.avg, F.stddev_samp)]).first()
