@@ -4,10 +4,10 @@ A turn becomes `<|turn|>role<|text|>text<|end|>` and a newline. The marks cannot
 or text: there, each `<` that is followed by any number of backslashes and a `|`
 gets one more backslash after it, and reading takes it away again.
 
-Each batch of turns is assembled by column: the lengths of all pieces give their
+Each portion of about `TEXT_BYTES` of turns is assembled by column: the lengths of all pieces give their
 places in one buffer, into which marks, roles and texts are copied at once. A
-conversation that goes on in the next batch continues there as another part, so
-memory is bounded by the batch and not by the longest conversation.
+conversation that goes on in the next portion continues there as another part, so
+memory is bounded by the portion, or by one longer text, and not by the longest conversation.
 
 Null roles and texts count as empty. Turns are ordered by turn, then role, then
 text, nulls first. Rows with a null conv_id are one conversation.
@@ -26,7 +26,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.groups import starts_of
-from quarry.llm.words import utf8
+from quarry.llm.words import slices, utf8
+
+TEXT_BYTES = 4_000_000
 
 TURN, TEXT, END = b"<|turn|>", b"<|text|>", b"<|end|>\n"
 
@@ -49,7 +51,7 @@ def format_conversations(turns: DataFrame, learned_role: str = "assistant") -> D
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, part = None, 0
-        for batch in batches:
+        for batch in slices(batches, "text", TEXT_BYTES):
             if batch.num_rows:
                 starts = starts_of(batch, _ID)
                 first = tuple(batch[k][0].as_py() for k in _ID)
@@ -83,10 +85,14 @@ def _assemble(batch: pa.RecordBatch, starts: np.ndarray, parts: np.ndarray, lear
             out[at[:, None] + np.arange(length)] = np.frombuffer(piece, np.uint8)
         else:
             data, offsets = piece
-            out[np.arange(len(data)) + np.repeat(at - offsets[:-1], length)] = data
+            if len(at) == 1:
+                out[at[0] : at[0] + len(data)] = data
+            else:
+                out[np.arange(len(data)) + np.repeat(at - offsets[:-1], length)] = data
         at = at + length
 
-    characters = np.concatenate([[0], np.cumsum((out & 0xC0) != 0x80)])
+    characters = np.zeros(len(out) + 1, np.int32)
+    np.cumsum((out & 0xC0) != 0x80, dtype=np.int32, out=characters[1:])
     bounds = np.append(places[0][starts], len(out))
     learned = np.flatnonzero(pc.equal(batch["role"], learned_role).fill_null(False).to_numpy(zero_copy_only=False))
     of = np.searchsorted(starts, learned, side="right") - 1

@@ -8,7 +8,12 @@ falls into spans. The language with most letters is that of the text, and the
 share of its letters is the score.
 
 Null texts and texts without letters are `und` with score 0, and so is every
-text if there was nothing to learn from.
+text if there was nothing to learn from. Of languages with equally many letters in
+a text, the first by name is taken. Rows that repeat are labelled alike.
+
+Of each language the `grams` most frequent trigrams are known, with their scores in
+sparse form. Memory therefore grows with the languages, and not with their product
+with all trigrams. Texts are taken in smaller portions where there are many languages.
 """
 
 from __future__ import annotations
@@ -21,7 +26,7 @@ import numpy as np
 import pyarrow as pa
 import regex
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.words import slices
@@ -30,6 +35,8 @@ from quarry.operators.joins import broadcast_if_small
 UNKNOWN = "und"
 TEXT_BYTES = 16_000_000
 CACHED_WORDS = 150_000
+#: Scores of words that are kept, or at work for one portion of texts, in all languages together.
+SCORES = 4_000_000
 
 _WORDS = regex.compile(r"\p{L}[\p{L}\p{M}]*")
 
@@ -48,54 +55,78 @@ def script_of(word: str) -> str:
 
 
 class LanguageModel:
-    """Log-probabilities of trigrams by language, learned from (lang, trigram, n) rows."""
+    """Log-probabilities of trigrams by language, learned from a table of lang, gram and n."""
 
-    def __init__(self, counts: list, penalty: float) -> None:
-        self.languages = sorted({lang for lang, _, _ in counts})
+    def __init__(self, counts: pa.Table, penalty: float) -> None:
+        langs, grams = (counts[name].combine_chunks().dictionary_encode() for name in ("lang", "gram"))
+        order = np.argsort(np.array(langs.dictionary.to_pylist(), object))
+        self.languages = [langs.dictionary[i].as_py() for i in order.tolist()]
         self.penalty = penalty
-        at = {lang: i for i, lang in enumerate(self.languages)}
-        grams = {gram: i for i, gram in enumerate(sorted({gram for _, gram, _ in counts}))}
-        table = np.zeros((len(grams) + 1, len(at)))
-        scripts: dict[str, np.ndarray] = {}
-        for lang, gram, n in counts:
-            table[grams[gram], at[lang]] += n
-            script = script_of(gram.strip())
-            scripts.setdefault(script, np.zeros(len(at)))[at[lang]] += n
-        total = np.maximum(table.sum(axis=0), 1)
-        self.scores = np.log((table + 0.1) / total)
-        self.grams = grams
+        lang, gram = np.argsort(order)[langs.indices.to_numpy()], grams.indices.to_numpy()
+        n, size = counts["n"].to_numpy().astype(np.float64), len(order)
+        names = grams.dictionary.to_pylist()
+        self.grams = {name: i for i, name in enumerate(names)}
+
+        total = np.maximum(np.bincount(lang, n, size), 1)
+        #: The score of a trigram in a language that does not know it.
+        self.unknown = np.log(0.1 / total)
+        by_gram = np.argsort(gram, kind="stable")
+        self.gram_langs = lang[by_gram].astype(np.int32)
+        self.gram_gains = (np.log((n + 0.1) / total[lang]) - self.unknown[lang])[by_gram].astype(np.float32)
+        self.gram_starts = np.searchsorted(gram[by_gram], np.arange(len(names) + 2))
+
         # A script belongs to a language if over a hundredth of its trigrams begin in it.
-        self.scripts = {s: np.where(n > 0.01 * total, 0, -np.inf) for s, n in scripts.items() if (n > 0.01 * total).any()}
+        scripts = sorted({name for _, name in _SCRIPTS})
+        script = np.array([scripts.index(script_of(name.strip())) for name in names], np.int64)
+        shares = np.bincount(script[gram] * size + lang, n, len(scripts) * size).reshape(len(scripts), size) > 0.01 * total
+        self.scripts = {name: np.where(own, 0, -np.inf) for name, own in zip(scripts, shares) if own.any()}
         self.clear()
 
     def clear(self) -> None:
         self.known: dict[str, int] = {}
-        self.word_scores: list[np.ndarray] = []
-        self.word_letters: list[int] = []
+        self.word_scores = np.zeros((0, len(self.languages)))
+        self.word_letters = np.zeros(0, np.int32)
 
     def numbers(self, words: list[str]) -> np.ndarray:
         """For each word the place of its scores and its length in `word_scores` and `word_letters`."""
         known = self.known
-        for word in set(words).difference(known):
-            padded = f" {word} "
-            rows = [self.grams.get(padded[i : i + 3], -1) for i in range(len(word))]
-            known[word] = len(self.word_scores)
-            self.word_scores.append(self.scores[rows].sum(axis=0) + self.scripts.get(script_of(word), 0))
-            self.word_letters.append(len(word))
+        new = list(set(words).difference(known))
+        if new:
+            known.update(zip(new, range(len(known), len(known) + len(new))))
+            self.word_scores = np.concatenate([self.word_scores, self._scores(new)])
+            self.word_letters = np.concatenate([self.word_letters, np.fromiter(map(len, new), np.int32, len(new))])
         return np.fromiter(map(known.__getitem__, words), np.int32, len(words))
 
-
-def fit_language_model(labelled: DataFrame, rows_per_language: int = 1000, penalty: float = 12.0) -> LanguageModel:
-    """Learn from a random sample of about `rows_per_language` whole texts of each value of lang."""
-    labelled = labelled.select("text", "lang").where("text is not null and lang is not null")
+    def _scores(self, words: list[str]) -> np.ndarray:
+        size, missing = len(self.languages), len(self.grams)
+        lengths = np.fromiter(map(len, words), np.int64, len(words))
+        get = self.grams.get
+        grams = np.array([get(padded[i : i + 3], missing) for word in words for padded in (f" {word} ",) for i in range(len(word))])
+        counts = np.diff(self.gram_starts)[grams]
+        places = np.arange(counts.sum()) + np.repeat(self.gram_starts[grams] - np.cumsum(counts) + counts, counts)
+        word = np.repeat(np.repeat(np.arange(len(words)), lengths), counts)
+        gains = np.bincount(word * size + self.gram_langs[places], self.gram_gains[places], len(words) * size)
+        scores = lengths[:, None] * self.unknown + gains.reshape(len(words), size)
+        for i, script in enumerate(map(script_of, words)):
+            if script in self.scripts:
+                scores[i] += self.scripts[script]
+        return scores
+
+
+def fit_language_model(labelled: DataFrame, rows_per_language: int = 1000, penalty: float = 12.0, grams: int = 20_000) -> LanguageModel:
+    """Learn from about `rows_per_language` whole texts of each value of lang, drawn by a hash of their rows."""
+    drawn = F.pmod(F.xxhash64(*[name for name in ("doc_id", "text") if name in labelled.columns], F.lit(11)), F.lit(2**30)) / 2.0**30
+    labelled = labelled.select("text", "lang", drawn.alias("drawn")).where("text is not null and lang is not null")
     sizes = labelled.groupBy("lang").agg((rows_per_language / F.count("*")).alias("share"))
-    sample = labelled.join(broadcast_if_small(sizes), "lang").where(F.rand(11) < F.col("share"))
+    sample = labelled.join(broadcast_if_small(sizes), "lang").where("drawn < share")
     word = F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}[\p{L}\p{M}]*"), 0)).alias("word")
     words = sample.select("lang", word).groupBy("lang", "word").count()
     starts = F.sequence(F.lit(1), F.length("word"))
-    grams = F.transform(starts, lambda i: F.concat(F.lit(" "), "word", F.lit(" ")).substr(i, F.lit(3)))
-    counts = words.select("lang", F.explode(grams).alias("gram"), "count").groupBy("lang", "gram").agg(F.sum("count"))
-    return LanguageModel(counts.collect(), penalty)
+    found = F.transform(starts, lambda i: F.concat(F.lit(" "), "word", F.lit(" ")).substr(i, F.lit(3)))
+    counts = words.select("lang", F.explode(found).alias("gram"), "count").groupBy("lang", "gram").agg(F.sum("count").alias("n"))
+    frequent = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram"))
+    counts = counts.withColumn("place", frequent).where(F.col("place") <= grams)
+    return LanguageModel(counts.select("lang", "gram", "n").orderBy("lang", "gram").toArrow(), penalty)
 
 
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -108,40 +139,46 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(partial(_identify, model=shared), schema)
 
 
-def with_language(docs: DataFrame, model: LanguageModel, least: float = 0.2) -> DataFrame:
-    """The documents with a language that has at least the share `least` of their letters, set as lang."""
+def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """The documents with their language set as lang. Those without any letter are dropped, and no others."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    return docs.mapInArrow(partial(_accept, model=shared, least=least), docs.schema)
+    return docs.mapInArrow(partial(_accept, model=shared), docs.schema)
+
+
+def _portion(model: LanguageModel) -> int:
+    """Bytes of text whose words, in all languages, are about as many scores as may be at work."""
+    return min(TEXT_BYTES, max(100_000, TEXT_BYTES * 16 // max(1, len(model.languages))))
 
 
 def _identify(batches: Iterator[pa.RecordBatch], model: Broadcast) -> Iterator[pa.RecordBatch]:
     span = pa.struct({"lang": pa.string(), "start": pa.int32(), "end": pa.int32()})
-    for batch in slices(batches, "text", TEXT_BYTES):
+    for batch in slices(batches, "text", _portion(model.value)):
         langs, scores, spans = _label(batch["text"].to_pylist(), model.value)
         columns = [batch["doc_id"], pa.array(langs, pa.string()), pa.array(scores), pa.array(spans, pa.list_(span))]
         yield pa.RecordBatch.from_arrays(columns, ["doc_id", "lang_pred", "score", "spans"])
 
 
-def _accept(batches: Iterator[pa.RecordBatch], model: Broadcast, least: float) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches, "text", TEXT_BYTES):
-        langs, scores, _ = _label(batch["text"].to_pylist(), model.value)
+def _accept(batches: Iterator[pa.RecordBatch], model: Broadcast) -> Iterator[pa.RecordBatch]:
+    for batch in slices(batches, "text", _portion(model.value)):
+        texts = batch["text"].to_pylist()
+        langs, _, _ = _label(texts, model.value)
         at = batch.schema.get_field_index("lang")
         batch = batch.set_column(at, batch.schema.field(at), pa.array(langs, batch.schema.field(at).type))
-        yield batch.filter(pa.array((np.array(langs) != UNKNOWN) & (scores >= least)))
+        yield batch.filter(pa.array([bool(text and _WORDS.search(text)) for text in texts], pa.bool_()))
 
 
 def _label(texts: list[str | None], model: LanguageModel) -> tuple[list[str], np.ndarray, list[list[dict]]]:
     langs, shares, spans = [UNKNOWN] * len(texts), np.zeros(len(texts)), [[] for _ in texts]
-    if len(model.known) > CACHED_WORDS:
+    if len(model.known) > min(CACHED_WORDS, SCORES // max(1, len(model.languages))):
         model.clear()
     numbers = [model.numbers(_WORDS.findall(text.lower()) if text else []) for text in texts]
     counts = np.array([len(n) for n in numbers], np.int64)
     if not counts.sum() or not model.languages:
         return langs, shares, spans
     numbers = np.concatenate(numbers)
-    letters = np.array(model.word_letters, np.int32)[numbers]
+    letters = model.word_letters[numbers]
     starts = np.concatenate([[0], np.cumsum(counts)])
-    path = _viterbi(np.array(model.word_scores), numbers, starts, model.penalty)
+    path = _viterbi(model.word_scores, numbers, starts, model.penalty)
     row = np.repeat(np.arange(len(texts)), counts)
     n = len(model.languages)
     by_language = np.bincount(row * n + path, letters, len(texts) * n).reshape(-1, n)

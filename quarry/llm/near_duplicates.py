@@ -12,9 +12,11 @@ linked documents form groups.
    level holds shares eight tokens and counts as alike. One sorted pass does the
    whole recursion, as the nodes are runs of the sorted paths.
 3. Classes that look alike form candidate groups, and their whole texts are
-   fetched once. Exact set sizes decide every link. A group that is large is cut
-   into blocks and every two blocks meet in a task of their own, so no task
-   holds a whole group and no pair is left out.
+   fetched. Exact set sizes decide every link. A group that is large is cut into
+   blocks, each of which also gets about `REPRESENTATIVES` of the group. Most members are
+   linked to each other by these already. Only those that are not yet connected with
+   the largest part of their group then meet all blocks. So no task holds a whole
+   group, no pair is left out, and the texts sent grow in proportion to the group.
 
 A pair at the threshold stays together for one level with a chance of
 `percent` / 100, so `trees` trees miss it with a chance of
@@ -49,6 +51,7 @@ LEVELS = 8
 SKETCH_SLACK = 0.26
 TEXT_BYTES = 8_000_000
 BLOCK_SHINGLES = 1_000_000
+REPRESENTATIVES = 16
 
 _PATH = 1 + 4 * LEVELS
 _CLASS = np.dtype([("path", "u1", _PATH), ("key", "i8"), ("sketch", "u1", SKETCH_TOKENS)])
@@ -83,17 +86,22 @@ def near_duplicates(
         "a long, b long",
     )
     groups = connected_components(alike.distinct(), tables, "alike")
-    candidates = broadcast_if_small(_in_blocks(groups, classes))
-    same = keyed.doc_id.eqNullSafe(candidates.doc_id) & (keyed.text_key == candidates.text_key)
-    keys = ["component", "block_a", "block_b"]
-    confirmed = (
-        keyed.join(candidates, same)
-        .select(*keys, "set_key", "text")
-        .repartition(*keys)
-        .sortWithinPartitions(*keys)
-        .mapInArrow(partial(_linked, width=width, percent=percent), "a long, b long")
-    )
-    return _per_document(sketched.drop("sketch"), connected_components(confirmed, tables, "linked"))
+    members = tables.write(_members(groups, classes), "members")
+
+    def confirmed(placed: DataFrame) -> DataFrame:
+        placed, keys = broadcast_if_small(placed), ["component", "block", "other"]
+        same = keyed.doc_id.eqNullSafe(placed.doc_id) & (keyed.text_key == placed.text_key)
+        texts = keyed.join(placed, same).select(*keys, "set_key", "text").repartition(*keys).sortWithinPartitions(*keys)
+        return texts.mapInArrow(partial(_linked, width=width, percent=percent), "a long, b long")
+
+    links = tables.write(confirmed(_with_representatives(members)), "links")
+    found = connected_components(links, tables, "linked")
+    apart = tables.write(_apart(members, found), "apart")
+    if not apart.isEmpty():
+        found = connected_components(links.union(confirmed(apart)), tables, "linked-apart")
+    result = tables.write(_per_document(sketched.drop("sketch"), found), "documents")
+    tables.keep_only("documents")
+    return result
 
 
 def without_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -121,20 +129,43 @@ def without_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80)
     return untouched.union(once.dropDuplicates(["doc_id", "_text_key"])).drop("_text_key")
 
 
-def _in_blocks(groups: DataFrame, classes: DataFrame) -> DataFrame:
-    """Every class of a candidate group, once for each pair of blocks that it is part of."""
+def _members(groups: DataFrame, classes: DataFrame) -> DataFrame:
+    """Every class of a candidate group, with its block and the number of blocks and members of the group."""
     members = groups.join(classes.drop("sketch"), F.col("node") == F.col("set_key"))
     blocks = F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int")
-    sizes = members.groupBy("component").agg(blocks.alias("blocks"))
+    sizes = members.groupBy("component").agg(blocks.alias("blocks"), F.count("*").alias("members"))
     own = F.pmod(F.xxhash64("set_key", F.lit(1)), "blocks").cast("int")
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    return (
-        members.join(sizes, "component")
-        .select("doc_id", "text_key", "set_key", "component", "blocks", own.alias("own"), other.alias("other"))
-        .where("own <> other or blocks = 1")
-        .withColumns({"block_a": F.least("own", "other"), "block_b": F.greatest("own", "other")})
-        .drop("blocks", "own", "other")
-    )
+    columns = ["doc_id", "text_key", "set_key", "n_shingles", "component", "blocks", "members"]
+    return members.join(broadcast_if_small(sizes), "component").select(*columns, own.alias("own"))
+
+
+def _with_representatives(members: DataFrame) -> DataFrame:
+    """Every class in its block, and some in all blocks of their group."""
+    chosen = (F.col("blocks") > 1) & (F.pmod(F.xxhash64("set_key", F.lit(2)), "members") < REPRESENTATIVES)
+    block = F.explode(F.when(chosen, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array("own")))
+    return members.select("doc_id", "text_key", "set_key", "component", block.alias("block"), F.lit(-1).alias("other"))
+
+
+def _apart(members: DataFrame, found: DataFrame) -> DataFrame:
+    """Of groups in several blocks, what is not connected with their largest part: it
+    meets all members, in blocks of its own and of the group."""
+    split = members.where("blocks > 1").join(found.toDF("set_key", "part"), "set_key", "left")
+    split = split.withColumn("part", F.coalesce("part", "set_key"))
+    parts = split.groupBy("component", "part").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("shingles"))
+    largest = F.max(F.struct("n", "part", "shingles")).alias("largest")
+    rest = parts.groupBy("component").agg(largest, F.sum("shingles").alias("all")).select(
+        "component", F.col("largest.part").alias("main"),
+        F.ceil((F.col("all") - F.col("largest.shingles")) / BLOCK_SHINGLES).cast("int").alias("others"),
+    ).where("others > 0")
+    rows = split.join(broadcast_if_small(rest), "component")
+    its_block = F.array(F.pmod(F.xxhash64("set_key", F.lit(3)), "others").cast("int"))
+    every = F.sequence(F.lit(0), F.col("others") - 1)
+    columns = ["doc_id", "text_key", "set_key", "component"]
+    # What is apart goes to every block of the group; in its own block it meets all that is apart as well.
+    everywhere = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")
+    copies = rows.where("part <> main").select(*columns, everywhere, its_block.alias("into"), "own")
+    mains = rows.select(*columns, F.col("own").alias("block"), every.alias("into"), "own")
+    return copies.union(mains).select(*columns, "block", F.explode("into").alias("other")).distinct()
 
 
 def _per_document(rows: DataFrame, found: DataFrame) -> DataFrame:
@@ -282,7 +313,7 @@ def _edges(a: list[np.ndarray], b: list[np.ndarray]) -> pa.RecordBatch:
 
 def _linked(batches: Iterator[pa.RecordBatch], width: int, percent: int) -> Iterator[pa.RecordBatch]:
     """Links of each class to the first of its group, by whole sets; rows are sorted by group."""
-    for table, bounds in whole_groups(batches, ["component", "block_a", "block_b"]):
+    for table, bounds in whole_groups(batches, ["component", "block", "other"]):
         sets = _sets(table["text"].combine_chunks(), width)
         keys = table["set_key"].to_numpy()
         first = np.concatenate([a + _exact_groups(sets, a, b, percent) for a, b in zip(bounds[:-1], bounds[1:])])

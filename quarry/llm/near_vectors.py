@@ -16,12 +16,13 @@ Rows with equal vectors are one class, so copies cost nothing further.
 4. Links join classes to groups. A list in which all entries pass the threshold
    is saturated: it may have more links than it can hold. Such lists are enlarged
    to the whole group, which is compared in blocks, so no task holds all of it
-   and the counts of links are exact within groups.
+   and the counts of links are exact within groups. Blocks are as large as tasks can
+   hold, and within a task they are compared tile by tile.
 5. About `AUDITED` of all vectors and as many of those with links are compared with all
    others. While less than `recall` of their links lie within the groups, the search goes
    on with more orders and longer lists.
 
-Cosines are taken in double precision. Null and zero vectors and those with null
+Rows that repeat a vec_id are vectors of their own. Cosines are taken in double precision. Null and zero vectors and those with null
 or non-finite components link with nothing, nor do vectors of different lengths.
 """
 
@@ -44,6 +45,8 @@ ORDERS = 4
 PLANES = 48
 AROUND = 256
 BLOCK = 1024
+#: Bytes of vectors in double precision in one block of a group.
+GROUP_BYTES = 48_000_000
 AUDITED = 200
 PARTNERED = 1000
 
@@ -94,12 +97,15 @@ def near_vectors(
     rows = keyed.drop("embedding").join(known, "key", "left")
     lowest = rows.where("component is not null").groupBy("component").agg(F.min("vec_id").alias("lowest"))
     component = F.coalesce("lowest", "vec_id")
-    return rows.join(lowest, "component", "left").select(
+    result = rows.join(lowest, "component", "left").select(
         "vec_id",
         (F.coalesce("linked", F.lit(0)) + F.coalesce("copies", F.lit(1)) - 1).alias("n_links"),
         component.alias("component_id"),
         (F.col("vec_id") == component).alias("kept"),
     )
+    result = tables.write(result, "vectors")
+    tables.keep_only("vectors")
+    return result
 
 
 def _kind(df: DataFrame) -> str:
@@ -141,8 +147,8 @@ def _meetings(lists: DataFrame, classes: DataFrame) -> DataFrame:
 
 def _in_blocks(grouped: DataFrame) -> DataFrame:
     """The classes of every group with others, once for each pair of blocks that they are part of."""
-    sizes = grouped.groupBy("component").agg(F.count("*").alias("size")).where("size > 1")
-    blocks = F.ceil(F.col("size") / BLOCK).cast("int")
+    sizes = grouped.groupBy("component").agg(F.count("*").alias("size"), F.max(F.size("embedding")).alias("dims")).where("size > 1")
+    blocks = F.ceil(F.col("size") * F.col("dims") * 8 / GROUP_BYTES).cast("int")
     own, other = F.pmod(F.xxhash64("key", F.lit(1)), "blocks").cast("int"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     rows = grouped.join(sizes.select("component", blocks.alias("blocks")), "component")
     rows = rows.select("component", "key", "copies", "embedding", own.alias("own"), other.alias("other"))
@@ -253,12 +259,17 @@ def _count(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.R
         linked = np.zeros(table.num_rows, np.int64)
         keys, copies, own = (table[c].to_numpy() for c in ("key", "copies", "own"))
         for begin, end in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
-            unit, part = _unit(table["embedding"].slice(begin, end - begin)), slice(begin, end)
-            near = unit @ unit.T >= threshold
-            np.fill_diagonal(near, False)
-            if table["block_a"][begin].as_py() != table["block_b"][begin].as_py():
-                near &= own[part][:, None] != own[part]
-            linked[part] = near @ copies[part]
+            unit = _unit(table["embedding"].slice(begin, end - begin))
+            across = table["block_a"][begin].as_py() != table["block_b"][begin].as_py()
+            tiles = [slice(at, min(at + BLOCK, end)) for at in range(begin, end, BLOCK)]
+            for one in tiles:
+                for other in tiles:
+                    near = unit[one.start - begin : one.stop - begin] @ unit[other.start - begin : other.stop - begin].T >= threshold
+                    if across:
+                        near &= own[one][:, None] != own[other]
+                    elif one == other:
+                        np.fill_diagonal(near, False)
+                    linked[one] += near @ copies[other]
         yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(linked)], ["key", "linked"])
 
 

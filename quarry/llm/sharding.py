@@ -6,7 +6,8 @@ draw wins. A child thus gets keys in proportion to its weight. A change of
 weights moves keys only into or out of the subtrees that change; a shard that
 comes in a region of its own takes keys only into itself.
 
-Everything is a column expression. Rows with a null key share one place.
+Everything is a column expression. Rows with a null key share one place, as do rows that
+repeat one. Columns of the rows that are named like those added here are replaced.
 """
 
 from __future__ import annotations
@@ -75,18 +76,19 @@ def place(rows: DataFrame, key: str, tree: Sequence[Shard], grown: Sequence[Shar
     Slots are counted in blocks, one for each task that writes the rows, and
     shifted by the rows of earlier blocks, so no shard has to fit into one task.
     """
-    placed = rows.withColumns(
-        {
-            "shard": shard_of(F.col(key), tree),
-            "grown_shard": shard_of(F.col(key), grown),
-            "_block": F.spark_partition_id(),
-        }
+    others = [name for name in rows.columns if name not in ("shard", "slot", "grown_shard")]
+    placed = rows.select(
+        *others,
+        F.col(key).alias("_key"),
+        shard_of(F.col(key), tree).alias("shard"),
+        shard_of(F.col(key), grown).alias("grown_shard"),
+        F.spark_partition_id().alias("_block"),
     )
     placed = RunTables(rows.sparkSession, "shards").write(placed, "placed")
     earlier = Window.partitionBy("shard").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = placed.groupBy("shard", "_block").agg(F.count("*").alias("_rows")).select(
         "shard", "_block", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_offset")
     )
-    within = F.row_number().over(Window.partitionBy("shard", "_block").orderBy(key)) - 1
+    within = F.row_number().over(Window.partitionBy("shard", "_block").orderBy("_key")) - 1
     slots = placed.withColumn("_within", within).join(offsets, ["shard", "_block"])
-    return slots.select(*rows.columns, "shard", (F.col("_offset") + F.col("_within")).alias("slot"), "grown_shard")
+    return slots.select(*others, "shard", (F.col("_offset") + F.col("_within")).alias("slot"), "grown_shard")

@@ -7,6 +7,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry.operators.layout import checkpoint_folder
+from quarry.sources.files import remove_folder
+
+#: Folders that runs of this process have written.
+_FOLDERS: list[str] = []
 
 
 class RunTables:
@@ -19,11 +23,26 @@ class RunTables:
     def __init__(self, spark: SparkSession, name: str) -> None:
         self.spark = spark
         self.folder = f"{checkpoint_folder(spark)}/{name}-{uuid.uuid4().hex}"
+        self.names: set[str] = set()
+        _FOLDERS.append(self.folder)
 
     def write(self, df: DataFrame, name: str) -> DataFrame:
+        self.names.add(name)
         df.write.parquet(f"{self.folder}/{name}")
         return self.spark.read.schema(df.schema).parquet(f"{self.folder}/{name}")
 
     def drop(self, name: str) -> None:
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.folder}/{name}")
-        path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+        if name in self.names:
+            self.names.remove(name)
+            remove_folder(self.spark, f"{self.folder}/{name}")
+
+    def keep_only(self, *names: str) -> None:
+        """Remove all tables but those that the result is read from."""
+        for name in self.names.difference(names):
+            self.drop(name)
+
+
+def remove_run_tables(spark: SparkSession) -> None:
+    """Remove what is left of all runs of this process; their results cannot be read afterwards."""
+    while _FOLDERS:
+        remove_folder(spark, _FOLDERS.pop())

@@ -12,7 +12,8 @@ each capture, and captures with the same URL and date are judged once.
 
 Null URLs and texts that are no URL match nothing. An entry that adds and one
 that removes the same pattern on one day count as an addition. Entries without a
-pattern or date are ignored. Captures without a date match nothing.
+pattern or date are ignored. Captures without a date match nothing. Columns of the
+captures that are named like those added here are replaced.
 """
 
 from __future__ import annotations
@@ -46,15 +47,18 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     between equals, a block does. `decided_by` is its list and pattern, and
     `n_entries` counts all that hold.
     """
+    captures = captures.drop("blocked", "decided_by", "n_entries")
     intervals = validity_intervals(entries)
     seen = captures.select("url", F.to_date("fetched_on").alias("day")).where("url is not null and day is not null").distinct()
-    first, last = seen.agg(F.min("day"), F.max("day")).first()
+    months = [row.month for row in seen.select(F.trunc("day", "month").alias("month")).distinct().collect()]
     deepest = intervals.agg(F.max(F.size(F.split("pattern", "/")))).first()[0] or 1
 
-    until = F.least(F.date_sub("valid_to", 1), F.lit(last).cast("date"))
-    since = F.greatest("valid_from", F.lit(first).cast("date"))
-    months = F.sequence(F.trunc(since, "month"), F.trunc(until, "month"), F.expr("interval 1 month"))
-    monthly = intervals.where(since <= until).withColumn("month", F.explode(months))
+    # An interval is looked up in months that have captures, and in no others.
+    holds = F.filter(
+        F.lit(months).cast("array<date>"),
+        lambda month: (month >= F.trunc("valid_from", "month")) & (F.col("valid_to").isNull() | (month < F.col("valid_to"))),
+    )
+    monthly = intervals.withColumn("month", F.explode(holds))
 
     names = seen.select("url", "day", F.trunc("day", "month").alias("month"), F.explode(_patterns(F.col("url"), deepest)).alias("pattern"))
     holding = names.join(monthly, ["pattern", "month"]).where("day >= valid_from and (valid_to is null or day < valid_to)")

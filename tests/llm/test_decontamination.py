@@ -30,6 +30,32 @@ def expected(docs, items, width=10):
     return result
 
 
+def longest_matches(docs, items, width=10):
+    """Every pair of places from which item and document agree for `width` words, or for a whole shorter item."""
+    texts, result = {(str(name) if name is not None else "null", text) for name, text in items}, {}
+    for i, text in docs:
+        words, result[i] = words_of(text), []
+        for name, item in ((name, words_of(item)) for name, item in texts):
+            for a in range(len(item)):
+                for b in range(len(words)):
+                    n = 0
+                    while a + n < len(item) and b + n < len(words) and item[a + n] == words[b + n]:
+                        n += 1
+                    if n >= min(width, len(item)) and not (a and b and item[a - 1] == words[b - 1]):
+                        result[i].append((name, a, b, b + n))
+        result[i].sort()
+    return result
+
+
+def test_repeated_words_and_rows(spark):
+    """One word over and over, in the item and in a very long text, sent twice."""
+    docs = spark.createDataFrame([(1, "la " * 60_000), (1, "la " * 60_000), (2, "lo " * 60_000)], "doc_id long, text string")
+    items = spark.createDataFrame([(1, "la " * 40)], "item_id long, text string")
+    found = sorted(D.benchmark_matches(docs, items).select("doc_id", "n_hit").collect())
+    assert [tuple(r) for r in found] == [(1, 60_000), (1, 60_000), (2, 0)]
+    assert [r.doc_id for r in D.without_benchmark_passages(docs, items).collect()] == [2]
+
+
 def made_up_tables():
     rng = random.Random(5)
     word = lambda: rng.choice(["the", "of", "Straße", "x1", "an", "é", "zz", "a" * 70])
@@ -54,7 +80,7 @@ def test_matches_every_window(spark, monkeypatch, block_bytes):
     found = D.benchmark_matches(table, spark.createDataFrame(items, "item_id long, text string")).collect()
     wanted = expected(docs, items)
     assert {r.doc_id: (r.n_words, r.n_hit, r["items"]) for r in found} == wanted
-    assert all(r.n_hit == sum(s.end - s.start for s in r.spans) for r in found)
+    assert {r.doc_id: sorted(map(tuple, r.matches)) for r in found} == longest_matches(docs, items)
     clean = D.without_benchmark_passages(table, spark.createDataFrame(items, "item_id long, text string"))
     assert clean.columns == table.columns
     assert {r.doc_id for r in clean.collect()} == {i for i, x in wanted.items() if not x[1]}

@@ -1,7 +1,9 @@
 import itertools
 import math
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from quarry.llm import language as L
@@ -49,3 +51,30 @@ def test_odd_texts_and_spans(spark):
     nothing = L.fit_language_model(labelled.limit(0))
     assert {r.lang_pred for r in L.identify(docs, nothing).collect()} == {"und"}
     assert L.identify(docs.limit(0), model).count() == 0
+
+
+def test_documents_in_many_languages_stay(spark):
+    """Made-up languages with alphabets of their own; one text is split evenly over six."""
+    words = {f"l{i}": " ".join(chr(97 + 4 * i + j) * 3 for j in range(4)) for i in range(6)}
+    labelled = spark.createDataFrame([(text, lang) for lang, text in words.items()], "text string, lang string")
+    model = L.fit_language_model(labelled)
+    docs = spark.createDataFrame([(1, " ".join(words.values()), None), (1, "12 !", "l0"), (2, words["l3"], None)], "doc_id long, text string, lang string")
+    assert sorted(map(tuple, L.with_language(docs, model).select("doc_id", "lang").collect())) == [(1, "l0"), (2, "l3")]
+    assert L.with_language(docs, L.fit_language_model(labelled.limit(0))).count() == 2
+
+
+def test_many_languages_need_little_memory():
+    """Two hundred made-up languages with 5,000 trigrams each, a million in all."""
+    rng = np.random.default_rng(1)
+    letters = np.array([chr(c) for c in range(0x4E00, 0x4E00 + 130)])
+    codes = rng.integers(0, 130**3, 200 * 5_000)
+    grams = np.char.add(np.char.add(letters[codes // 16900], letters[codes // 130 % 130]), letters[codes % 130])
+    counts = pa.table({"lang": np.repeat([f"l{i}" for i in range(200)], 5_000), "gram": grams, "n": rng.integers(1, 9, len(codes))})
+    tracemalloc.start()
+    try:
+        model = L.LanguageModel(counts, 12.0)
+        langs, _, _ = L._label([f"{grams[70_001]}{grams[70_001]}" * 3, grams[5]], model)
+        assert tracemalloc.get_traced_memory()[1] < 450e6 and len(model.grams) > 700_000
+    finally:
+        tracemalloc.stop()
+    assert langs[0] in model.languages

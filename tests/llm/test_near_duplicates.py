@@ -45,13 +45,37 @@ def test_groups_match_all_pairs(spark, width, percent):
     assert found(N.near_duplicates(docs, width, percent)) == expected(texts, width, percent)
 
 
-def test_large_groups_are_cut_into_blocks(spark, monkeypatch):
+@pytest.mark.parametrize("representatives", [0, 16])
+def test_large_groups_are_cut_into_blocks(spark, monkeypatch, representatives):
+    """Without representatives, all links between blocks are left to the comparison of what is apart."""
     monkeypatch.setattr(N, "BLOCK_SHINGLES", 2000)
+    monkeypatch.setattr(N, "REPRESENTATIVES", representatives)
     texts = [" ".join(f"w{j if j != i else -i}" for j in range(300)) for i in range(40)]
     docs = spark.createDataFrame([(i, t, "en") for i, t in enumerate(texts)], SCHEMA)
     assert found(N.near_duplicates(docs, 3, 85, node_limit=4)) == expected(texts, 3, 85)
 
 
+def test_texts_sent_grow_in_proportion_to_a_group(spark, monkeypatch, tmp_path):
+    """A made-up group of near copies in many blocks: each text is compared in about one of them."""
+    monkeypatch.setattr(N, "BLOCK_SHINGLES", 3000)
+    sent = spark.sparkContext.accumulator(0)
+    linked = N._linked
+
+    def counted(batches, width, percent):
+        def passed():
+            for batch in batches:
+                sent.add(batch.num_rows)
+                yield batch
+        return linked(passed(), width=width, percent=percent)
+
+    monkeypatch.setattr(N, "_linked", counted)
+    texts = [" ".join(f"w{j}" if j != i % 100 else f"x{i}" for j in range(100)) for i in range(1500)]
+    docs = spark.createDataFrame([(i, t, "en") for i, t in enumerate(texts)], SCHEMA)
+    assert {r.component_id for r in N.near_duplicates(docs, 3, 85).collect()} == {0}
+    blocks = 1500 * 98 // 3000 + 1
+    assert 1500 <= sent.value < 1500 + 3 * N.REPRESENTATIVES * blocks
+
+
 def test_one_document_of_each_group_stays(spark):
     rows = [(3, "a b c d e f", "x"), (1, "a b c d e f", "y"), (1, "a b c d e f", "y"), (None, "a b c d e f", "z"),
             (None, "p q", "n"), (None, "p q", "n"), (5, None, "e"), (6, "", "e"), (1, "other words here", "r")]

@@ -28,6 +28,7 @@ def expected(rows):
 
 def test_links_match_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(N, "BLOCK", 20)
+    monkeypatch.setattr(N, "GROUP_BYTES", 35 * 16 * 8)
     rng = np.random.default_rng(3)
     vectors = [None, [], [0.0] * 16, [1.0, None], [float("nan")] * 16, [float("inf")] * 16, [1.0, 2.0], [1.0, 2.1]]
     for size, spread in [(60, 0.05), (30, 0.08), (2, 0.05), (2, 0.05), (1, 0)] + [(1, 0)] * 150:

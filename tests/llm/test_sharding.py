@@ -25,6 +25,15 @@ def test_a_heavier_shard_moves_keys_only_into_its_subtree(spark):
     assert all(r.b == 0 for r in rows if r.a == 1 and r.a != r.b)
 
 
+def test_columns_with_clashing_names_are_replaced(spark):
+    rows = spark.range(50).select(F.col("id").alias("shard"), F.lit("x").alias("slot"), F.lit("y").alias("_other"))
+    tree = S.even_tree(1, 1, 3)
+    placed = S.place(rows, "shard", tree, tree)
+    assert placed.columns == ["_other", "shard", "slot", "grown_shard"]
+    expected = Counter(r[0] for r in spark.range(50).select(S.shard_of(F.col("id"), tree)).collect())
+    assert Counter(r.shard for r in placed.collect()) == expected
+
+
 def test_slots_have_no_gaps(spark):
     rows = spark.range(5000).select(F.when(F.col("id") % 3 > 0, F.col("id") % 700).alias("doc_id"), F.lit(1).alias("slots"))
     tree = S.even_tree(2, 2, 4)

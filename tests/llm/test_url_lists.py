@@ -47,5 +47,7 @@ def test_lists_hold_as_of_the_fetch_date(spark):
     assert len(found) == len(rows) + 5
     for r in found:
         assert (r.blocked, r.n_entries) == expected(r.url, r.fetched_on), r
+    clash = captures.withColumns({"blocked": F.lit("x"), "n_entries": F.lit("y")})
+    assert U.judge_captures(clash, entries).columns == U.judge_captures(captures, entries).columns
     assert not any(r.blocked for r in U.judge_captures(captures, entries.limit(0)).collect())
     assert U.judge_captures(captures.limit(0), entries).count() == 0
