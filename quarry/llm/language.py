@@ -84,19 +84,24 @@ class LanguageModel:
 
     def clear(self) -> None:
         self.known: dict[str, int] = {}
+        self.new_words: list[str] = []
         self.word_scores = np.zeros((0, len(self.languages)))
         self.word_letters = np.zeros(0, np.int32)
 
     def numbers(self, words: list[str]) -> np.ndarray:
-        """For each word the place of its scores and its length in `word_scores` and `word_letters`."""
+        """For each word its place in `word_scores` and `word_letters`, once `score_new_words` has run."""
         known = self.known
-        new = list(set(words).difference(known))
-        if new:
-            known.update(zip(new, range(len(known), len(known) + len(new))))
-            self.word_scores = np.concatenate([self.word_scores, self._scores(new)])
-            self.word_letters = np.concatenate([self.word_letters, np.fromiter(map(len, new), np.int32, len(new))])
+        for word in set(words).difference(known):
+            known[word] = len(known)
+            self.new_words.append(word)
         return np.fromiter(map(known.__getitem__, words), np.int32, len(words))
 
+    def score_new_words(self) -> None:
+        parts = [self.new_words[i : i + 10_000] for i in range(0, len(self.new_words), 10_000)]
+        self.word_scores = np.concatenate([self.word_scores, *map(self._scores, parts)])
+        self.word_letters = np.concatenate([self.word_letters, np.fromiter(map(len, self.new_words), np.int32)])
+        self.new_words = []
+
     def _scores(self, words: list[str]) -> np.ndarray:
         size, missing = len(self.languages), len(self.grams)
         lengths = np.fromiter(map(len, words), np.int64, len(words))
@@ -172,6 +177,7 @@ def _label(texts: list[str | None], model: LanguageModel) -> tuple[list[str], np
     if len(model.known) > min(CACHED_WORDS, SCORES // max(1, len(model.languages))):
         model.clear()
     numbers = [model.numbers(_WORDS.findall(text.lower()) if text else []) for text in texts]
+    model.score_new_words()
     counts = np.array([len(n) for n in numbers], np.int64)
     if not counts.sum() or not model.languages:
         return langs, shares, spans
