@@ -42,3 +42,15 @@ def test_long_words_merge_alike(tokenizer_file):
 
 def test_empty_table(spark, tokenizer_file):
     assert bpe.encode(spark.createDataFrame([], "doc_id long, text string"), tokenizer_file).count() == 0
+
+
+def test_very_long_and_repeated_texts(spark, tokenizer_file):
+    library = Tokenizer.from_file(tokenizer_file)
+    text = "A long tale, told twice. " * 20_000 + "z" * 3_000
+    table = spark.createDataFrame([(1, text), (1, text), (2, "short")], "doc_id long, text string")
+    found = sorted(bpe.decode(bpe.encode(table, tokenizer_file), tokenizer_file).collect())
+    ids = library.encode(text, add_special_tokens=False).ids
+    assert [r.doc_id for r in found] == [1, 1, 2]
+    for row in found[:2]:
+        assert np.frombuffer(row.token_ids, "<u4").tolist() == ids
+        assert row.decoded == library.decode(ids, skip_special_tokens=False)

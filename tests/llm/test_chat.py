@@ -41,3 +41,11 @@ def test_round_trip(spark):
 def test_empty_table(spark):
     none = spark.createDataFrame([], "conv_id long, turn long, role string, text string")
     assert chat.conversation_digests(chat.format_conversations(none)).count() == 0
+
+
+def test_very_long_text_and_further_columns(spark):
+    """Made-up turns, one of them longer than a portion."""
+    rows = [(1, 0, "user", "short"), (1, 1, "assistant", "a <| é" * 1_000_000), (1, 2, "user", "end"), (2, 0, "assistant", "x")]
+    table = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string").selectExpr("*", "'clash' as part", "1 as known_id")
+    found = {r.conv_id: tuple(r)[1:5] for r in chat.conversation_digests(chat.format_conversations(table)).collect()}
+    assert found == expected(rows)

@@ -78,3 +78,11 @@ def test_many_languages_need_little_memory():
     finally:
         tracemalloc.stop()
     assert langs[0] in model.languages
+
+
+def test_ties_go_to_the_first_name_and_repeated_rows_are_labelled_alike(spark):
+    """Two made-up languages that no word tells apart."""
+    labelled = spark.createDataFrame([("same words here", "b"), ("same words here", "a")], "text string, lang string")
+    docs = spark.createDataFrame([(1, "same words"), (1, "same words"), (2, "here " * 200_000)], "doc_id long, text string")
+    found = sorted(tuple(r)[:3] for r in L.identify(docs, L.fit_language_model(labelled)).collect())
+    assert found == [(1, "a", 1.0), (1, "a", 1.0), (2, "a", 1.0)]

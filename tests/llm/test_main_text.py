@@ -56,3 +56,12 @@ def test_beliefs_match_enumeration(pages):
         total += M.np.exp(joint)
         content += M.np.exp(joint) * M.np.array(states)
     assert M.np.allclose(forest.beliefs(weights, edges)[0], content / total)
+
+
+def test_very_long_and_repeated_pages(spark, pages):
+    labelled = spark.createDataFrame([(h, TEXT) for h in pages], "html string, text string")
+    lines = [f"Paragraph {i} of a long article, which goes on." for i in range(20_000)]
+    page = "<html><body><nav><a href=a>Home</a></nav><article>" + "".join(f"<p>{line}</p>" for line in lines) + "</article></body></html>"
+    table = spark.createDataFrame([(1, page), (1, page)], "page_id long, html string")
+    found = M.extract_main_text(table, M.fit_content_model(labelled)).collect()
+    assert [r.text for r in found] == ["\n".join(lines)] * 2

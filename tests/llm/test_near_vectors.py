@@ -57,3 +57,9 @@ def test_rare_links_in_a_large_table(spark):
 
 def test_empty_table(spark):
     assert N.near_vectors(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_rows_that_repeat_an_id_are_vectors_of_their_own(spark):
+    rows = [(5, [1.0, 0.0], 1), (5, [1.0, 0.0], 1), (7, [1.0, 0.01], 1), (7, [0.0, 1.0], 1)]
+    found = sorted(map(tuple, N.near_vectors(spark.createDataFrame(rows, SCHEMA)).collect()))
+    assert found == [(5, 2, 5, True), (5, 2, 5, True), (7, 0, 7, True), (7, 2, 5, False)]

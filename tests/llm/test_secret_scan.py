@@ -57,3 +57,11 @@ def test_redaction(spark):
     left = S.redact_secrets(docs)
     assert left.columns == docs.columns
     assert sorted(tuple(r) for r in left.collect()) == [(1, "a <secret> b <secret> c", 23, "x"), rows[1], rows[2]]
+
+
+def test_very_long_and_repeated_texts(spark):
+    text = "plain words and no key " * 30_000 + f"token=abcdefgh {KEY} " + "ab12 " * 30_000 + "password: zyxwvuts"
+    table = spark.createDataFrame([(1, text), (1, text), (2, None)], "doc_id long, text string")
+    found = sorted(S.find_secrets(table).collect(), key=lambda r: r.doc_id)
+    spans = [sorted((s.start, S.KINDS.index(s.kind), s.end) for s in row.secrets) for row in found]
+    assert [r.doc_id for r in found] == [1, 1, 2] and spans == [plain(text), plain(text), []]
