@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry.operators import activity
+from quarry.operators.records import typed_fields
 from quarry.sources.files import read_table
 
 USER_SESSIONS_SQL = """
@@ -61,3 +62,16 @@ FROM p GROUP BY 1
 def active_users_by_day(spark: SparkSession, data_dir: str, summaries_path: str) -> DataFrame:
     """About how many users were active in the day, week and month up to each date, from stored daily summaries."""
     return activity.active_users(activity.store_daily_users(read_table(spark, data_dir, "events"), summaries_path).read())
+
+
+def event_typed_props(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every event with the number k of its JSON properties, or with what is wrong with them."""
+    return typed_fields(read_table(spark, data_dir, "events"), "props", {"k": "bigint"})
+
+
+EVENT_TYPED_PROPS_SQL = """
+SELECT * EXCLUDE (props, kind), CASE WHEN kind IN ('BIGINT', 'UBIGINT') THEN CAST(props ->> '$.k' AS BIGINT) END AS k,
+       CASE WHEN props IS NULL THEN 'missing' WHEN NOT json_valid(props) THEN 'unreadable'
+            WHEN kind IS NULL OR kind NOT IN ('BIGINT', 'UBIGINT') THEN 'k' END AS fault
+FROM (SELECT *, CASE WHEN json_valid(props) THEN json_type(props, '$.k') END AS kind FROM events)
+"""
