@@ -2,6 +2,12 @@
 
 Each stage works on all that the one before has kept, and is written before the
 next one reads it. The tables benchmark and documents lie in the folder `sf_dir`.
+
+Null and empty texts, and texts without any letter, go in the first stage. Of rows
+that repeat an id and its text, one is left after the second. Texts are worked on
+whole, however long they are. Further columns of the documents are carried along up
+to the last stage, which returns doc_id, n_tokens and token_ids. An empty table gives
+an empty result.
 """
 
 from __future__ import annotations

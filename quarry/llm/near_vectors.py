@@ -22,8 +22,9 @@ Rows with equal vectors are one class, so copies cost nothing further.
    others. While less than `recall` of their links lie within the groups, the search goes
    on with more orders and longer lists.
 
-Rows that repeat a vec_id are vectors of their own. Cosines are taken in double precision. Null and zero vectors and those with null
-or non-finite components link with nothing, nor do vectors of different lengths.
+Rows that repeat a vec_id are vectors of their own. Cosines are taken in double
+precision. Null and zero vectors and those with null or non-finite components link
+with nothing, nor do vectors of different lengths.
 """
 
 from __future__ import annotations
