@@ -35,7 +35,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.components import connected_components
@@ -60,8 +60,7 @@ def near_vectors(
     """One row per vector: vec_id, n_links (other vectors with a cosine of at least
     `threshold`), component_id (smallest vec_id reachable by links) and kept (vec_id = component_id)."""
     tables = RunTables(vectors.sparkSession, "near-vectors")
-    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    usable = F.coalesce(finite & F.exists("embedding", lambda x: x != 0), F.lit(False))
+    usable = F.coalesce(_usable(vectors), F.lit(False))
     keyed = vectors.select("vec_id", "embedding", F.when(usable, F.xxhash64("embedding")).alias("key"))
     classes = keyed.where("key is not null").groupBy("key").agg(F.first("embedding").alias("embedding"), F.count("*").alias("copies"))
     classes = tables.write(classes, "classes")
@@ -69,7 +68,7 @@ def near_vectors(
     compare = partial(_neighbours, threshold=threshold, most=neighbours)
     ordered = _in_orders(classes, range(ORDERS), set(), threshold)
     found = tables.write(ordered.mapInArrow(partial(_around, compare=compare, width=AROUND), _FOUND), "round-0")
-    links, lists, done, orders = found.where("similarity is null"), _best(found, neighbours), 0, ORDERS
+    links, lists, done, orders = found.where("similarity is null"), tables.write(_best(found, neighbours), "lists-0"), 0, ORDERS
     while True:
         compare = partial(_neighbours, threshold=threshold, most=0)
         apart = _partnered(lists, threshold)
@@ -109,6 +108,14 @@ def near_vectors(
     return result
 
 
+def _usable(vectors: DataFrame) -> Column:
+    """Whether all components are finite and one is not zero; null instead of false is possible."""
+    least, most = F.array_min("embedding"), F.array_max("embedding")
+    infinity = F.lit(float("inf")).cast(vectors.schema["embedding"].dataType.elementType)
+    # The greatest component is NaN if any is. A search without success gives null if any component is null.
+    return ~F.array_contains("embedding", infinity) & (least > -infinity) & (most < infinity) & ((least != 0) | (most != 0))
+
+
 def _kind(df: DataFrame) -> str:
     return df.schema["embedding"].dataType.simpleString()
 
@@ -133,8 +140,10 @@ def _partnered(lists: DataFrame, threshold: float) -> list[set[int]]:
 def _best(found: DataFrame, neighbours: int) -> DataFrame:
     """The `neighbours` most similar of each class."""
     best = Window.partitionBy("a").orderBy(F.desc("similarity"), "b")
-    pairs = found.where("similarity is not null").groupBy("a", "b").agg(F.max("similarity").alias("similarity"))
-    return pairs.withColumn("place", F.row_number().over(best)).where(F.col("place") <= neighbours).drop("place")
+    # Rounded, a pair that was found several times has one place, so the lists are cut before the shuffle.
+    pairs = found.where("similarity is not null").withColumn("similarity", F.round("similarity", 12))
+    pairs = pairs.withColumn("place", F.dense_rank().over(best)).where(F.col("place") <= neighbours)
+    return pairs.groupBy("a", "b").agg(F.max("similarity").alias("similarity"))
 
 
 def _meetings(lists: DataFrame, classes: DataFrame) -> DataFrame:
@@ -206,44 +215,56 @@ def _around(batches: Iterator[pa.RecordBatch], compare: partial, width: int) ->
                 met = np.intersect1d(keys, part.filter(part["embedding"].is_null())["key"].to_numpy())
                 found = [(met, met, np.full(len(met), np.nan))]
                 if len(keys):
-                    found.append(compare(keys, _unit(real["embedding"])))
+                    found.append(compare(keys[None], _unit(real["embedding"])[None]))
                 yield _pairs(found)
 
 
 def _at_hubs(batches: Iterator[pa.RecordBatch], compare: partial) -> Iterator[pa.RecordBatch]:
     """Compare what meets at each hub; a hub with very many meets them in parts."""
     for batch in batches:
-        bounds = np.append(starts_of(batch, ["hub"]), batch.num_rows)
-        keys, bars, found = batch["key"].to_numpy(), batch["bar"].to_numpy(), []
-        sizes = pa.compute.list_value_length(batch["embedding"]).to_numpy()
+        bounds = np.append(starts_of(batch, ["hub"]), batch.num_rows).tolist()
+        parts = [(at, min(at + BLOCK, end)) for begin, end in zip(bounds[:-1], bounds[1:]) for at in range(begin, end, BLOCK)]
+        begins, ends = np.array(parts, int).reshape(-1, 2).T
+        # One more row, without direction, fills up hubs to a common width.
+        keys, bars = np.append(batch["key"].to_numpy(), 0), np.append(batch["bar"].to_numpy(), np.inf)
+        sizes, found = pa.compute.list_value_length(batch["embedding"]).to_numpy(), []
+        widths = -(-(ends - begins) // 8) * 8
         for size in np.unique(sizes):
             same = np.flatnonzero(sizes == size)
-            unit = np.zeros((batch.num_rows, size))
+            unit = np.zeros((len(keys), size))
             unit[same] = _unit(batch["embedding"].take(pa.array(same)))
-            for begin, end in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
-                if sizes[begin] == size:
-                    for at in range(begin, end, BLOCK):
-                        part = slice(at, min(at + BLOCK, end))
-                        found.append(compare(keys[part], unit[part], bars[part]))
+            for width in np.unique(widths[sizes[begins] == size]).tolist():
+                hubs = np.flatnonzero((sizes[begins] == size) & (widths == width))
+                rows = begins[hubs, None] + np.arange(width)
+                rows[rows >= ends[hubs, None]] = len(keys) - 1
+                step = max(1, BLOCK**2 // width**2)
+                for at in range(0, len(rows), step):
+                    some = rows[at : at + step]
+                    found.append(compare(keys[some], unit[some], bars[some]))
         yield _pairs(found)
 
 
 def _neighbours(keys: np.ndarray, unit: np.ndarray, bars: np.ndarray | None = None, *, threshold: float, most: int) -> tuple:
-    """Of vectors that meet: for each its best others above its bar, and links (without a similarity)."""
-    near = unit @ unit.T
-    np.fill_diagonal(near, -2)
-    linked, first, before = near >= threshold, np.arange(len(keys)), None
-    while linked.any() and not np.array_equal(first, before):
-        before, first = first, np.minimum(first, np.where(linked, first, len(keys)).min(axis=1))
-    most = min(most, len(keys) - 1)
-    best = np.argpartition(-near, most - 1, axis=1)[:, :most] if most > 0 else np.zeros((len(keys), 0), int)
-    similarity = np.take_along_axis(near, best, axis=1)
-    better = similarity > (-2 if bars is None else bars[:, None])
-    row = np.nonzero(better)[0]
-    joined = np.flatnonzero(first != np.arange(len(keys)))
+    """Of each group of vectors that meet: for each its best others above its bar, and links (without a
+    similarity). Groups of one width are stacked; rows without direction are no members."""
+    near, width = unit @ unit.transpose(0, 2, 1), keys.shape[1]
+    void = ~unit.any(axis=2)
+    near[void] = near.transpose(0, 2, 1)[void] = near[:, np.arange(width), np.arange(width)] = -2
+    group, row, other = np.nonzero(near >= threshold)
+    row, other = row + group * width, other + group * width
+    begins, first, before = np.flatnonzero(np.diff(row, prepend=-1)), np.arange(keys.size), None
+    while len(row) and not np.array_equal(first, before):
+        before, first = first, first.copy()
+        first[row[begins]] = np.minimum(before[row[begins]], np.minimum.reduceat(before[other], begins))
+    most = min(most, width - 1)
+    best = np.argpartition(-near, most - 1, axis=2)[:, :, :most] if most > 0 else np.zeros((*keys.shape, 0), int)
+    similarity = np.take_along_axis(near, best, axis=2)
+    better = similarity > (-2 if bars is None else bars[:, :, None])
+    group, row, _ = np.nonzero(better)
+    joined = np.flatnonzero(first != np.arange(keys.size))
     return (
-        np.concatenate([keys[row], keys[joined]]),
-        np.concatenate([keys[best[better]], keys[first[joined]]]),
+        np.concatenate([keys[group, row], keys.ravel()[joined]]),
+        np.concatenate([keys[group, best[better]], keys.ravel()[first[joined]]]),
         np.concatenate([similarity[better], np.full(len(joined), np.nan)]),
     )
 
