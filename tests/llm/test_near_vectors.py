@@ -1,4 +1,7 @@
+from functools import partial
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from quarry.llm import near_vectors as N
@@ -34,13 +37,28 @@ def test_links_match_all_pairs(spark, monkeypatch):
     for size, spread in [(60, 0.05), (30, 0.08), (2, 0.05), (2, 0.05), (1, 0)] + [(1, 0)] * 150:
         centre = rng.normal(size=16)
         vectors += (centre + rng.normal(size=(size, 16)) * spread * np.linalg.norm(centre) / 2).tolist()
-    vectors += [vectors[9]] * 25
+    vectors += [vectors[9]] * 25 + [[float("-inf"), *[1.0] * 15], [float("inf"), None, *[1.0] * 14]]
     rows = [(i, v, 1) for i, v in enumerate(vectors)]
     table = spark.createDataFrame(rows, SCHEMA).withColumn("key", F.lit("clash"))
     found = {r.vec_id: tuple(r)[1:] for r in N.near_vectors(table).collect()}
     assert found == expected(rows)
 
 
+def test_hubs_of_different_sizes_are_compared_alone():
+    rng = np.random.default_rng(5)
+    hubs, found, wanted = np.repeat([1, 2, 3, 4], [3, 9, 1, 20]), set(), set()
+    keys, bars, vectors = rng.permutation(33), rng.uniform(-0.2, 0.2, 33), rng.normal(size=(33, 8))
+    columns = [pa.array(hubs), pa.array(keys), pa.array(bars), pa.array(vectors.tolist())]
+    batch = pa.RecordBatch.from_arrays(columns, ["hub", "key", "bar", "embedding"])
+    for part in N._at_hubs(iter([batch]), partial(N._neighbours, threshold=0.95, most=2)):
+        found |= {(a, b) for a, b, similarity in zip(*part.to_pydict().values()) if similarity is not None}
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    for i in range(33):
+        others = sorted((j for j in np.flatnonzero(hubs == hubs[i]) if j != i), key=lambda j: -units[i] @ units[j])
+        wanted |= {(keys[i], keys[j]) for j in others[:2] if units[i] @ units[j] > bars[i]}
+    assert found == wanted
+
+
 def test_rare_links_in_a_large_table(spark):
     """Random vectors, 400 of which have a made-up near-duplicate."""
     rng = np.random.default_rng(7)
