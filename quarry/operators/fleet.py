@@ -15,7 +15,7 @@ from quarry.functions.instants import microseconds
 from quarry.functions.measures import exact_sum_rounded, percentage
 from quarry.operators.cleaning import filter_valid_strict
 from quarry.operators.joins import broadcast_if_small
-from quarry.operators.layout import materialize
+from quarry.operators.layout import materialize, partitions_for, repartition_by_key
 from quarry.operators.ranking import running_totals
 from quarry.operators.runs import runs_of
 from quarry.sources.dated import DatedTable
@@ -28,7 +28,8 @@ CHECKED_COLUMNS = ("fare_amount", "trip_distance", "total_amount", "passenger_co
 
 def distinct_trips(trips: DataFrame, *columns: str) -> DataFrame:
     """Each strict-valid trip once: trip_id and `columns`."""
-    return filter_valid_strict(trips).select("trip_id", *columns).dropDuplicates(["trip_id"])
+    valid = filter_valid_strict(trips).select("trip_id", *columns)
+    return repartition_by_key(valid, partitions_for(valid), "trip_id").dropDuplicates(["trip_id"])
 
 
 def failed_checks(columns: tuple[str, ...] = CHECKED_COLUMNS) -> Column:

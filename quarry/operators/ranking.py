@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.measures import exact_mean, is_finite
 from quarry.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small
-from quarry.operators.layout import materialize
+from quarry.operators.layout import materialize, partitions_for, repartition_by_key
 
 _BUCKET = "__bucket"
 
@@ -64,11 +64,6 @@ def with_range_bucket(df: DataFrame, value: str, bounds: Sequence[float], out: s
     ).drop(tmp_in, tmp_out)
 
 
-def default_buckets(df: DataFrame) -> int:
-    """Four buckets per core of the cluster, and at least 64."""
-    return max(64, 4 * df.sparkSession.sparkContext.defaultParallelism)
-
-
 def value_bounds(df: DataFrame, col: str, buckets: int) -> list[float]:
     """Approximate quantile cut points of `col`, deduplicated and ascending.
 
@@ -105,17 +100,19 @@ def running_totals(
     come first ascending and last descending). Input is typically one row per
     (group, value); it works on any input. The input is read three times
     (cut points, in-bucket sums, bucket totals), so it is materialized once.
-    `order` must be numeric. `buckets` defaults to four per core of the
-    cluster, so each window task holds a small slice of even the largest group.
+    `order` must be numeric. `buckets` defaults to four per partition and at
+    least 64. Partitions grow in number with the rows, so each window task holds
+    a slice of the same size of even the largest group.
     """
     by = list(by)
     df = materialize(df)
-    bounds = value_bounds(df, order, buckets or default_buckets(df))
+    partitions = partitions_for(df)
+    bounds = value_bounds(df, order, buckets or max(64, 4 * partitions))
     bucketed = with_range_bucket(df, order, bounds, _BUCKET)
 
     key = F.col(order).desc() if descending else F.col(order).asc()
     inner = Window.partitionBy(*by, _BUCKET).orderBy(key)
-    with_inner = bucketed.select(
+    with_inner = repartition_by_key(bucketed, partitions, *by, _BUCKET).select(
         "*", *[F.sum(m).over(inner).alias(f"__in_{m}") for m in measures]
     )
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from helpers import spark_rows
 from quarry.operators import curves as C
+from quarry.operators import layout
 from quarry.operators.models import area_under
 from quarry.operators.ranking import running_totals
 from quarry.plans import curves as jobs
@@ -69,6 +70,14 @@ def test_running_totals_with_tree_and_bucketizer_buckets(spark, buckets):
     assert spark_rows(got) == spark_rows(brute.select(got.columns))
 
 
+def test_tasks_of_running_totals_stay_small_as_rows_grow(spark, monkeypatch):
+    monkeypatch.setattr(layout, "ROWS_PER_PARTITION", 100)
+    got = running_totals(spark.range(10_000).withColumn("m", F.lit(1)), [], "id", ["m"], descending=False)
+    assert got.rdd.getNumPartitions() == 100
+    assert max(r.num_rows for r in layout.partition_profile(got).collect()) < 1000
+    assert got.where("cum_m != id + 1").count() == 0
+
+
 def test_empty_inputs(spark):
     from quarry.operators.ranking import rank_in_group
 

@@ -7,7 +7,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from helpers import duck, duck_rows, spark_rows, sql_pairs
-from quarry.operators import fares, fleet
+from quarry.operators import fares, fleet, layout
 from quarry.plans import fleet as jobs
 from quarry.sources.schemas import TRIP_SCHEMA
 
@@ -105,6 +105,14 @@ def test_peak_counts_trips_carried_over_midnight(spark):
     ]
 
 
+def test_copies_are_dropped_by_more_tasks_for_more_trips(spark, monkeypatch):
+    monkeypatch.setattr(layout, "ROWS_PER_PARTITION", 10)
+    trips = trips_of(spark, *[{"trip_id": i % 90} for i in range(100)])
+    found = fleet.distinct_trips(trips)
+    assert found.rdd.getNumPartitions() == 10
+    assert sorted(r.trip_id for r in found.collect()) == list(range(90))
+
+
 def test_a_fare_at_the_limit_is_no_outlier(spark):
     fares = [10.0, 10.0, 10.2, 10.2, 10.5, 10.51]
     trips = [{"trip_id": i, "fare_amount": fare} for i, fare in enumerate(fares)]
