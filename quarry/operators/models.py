@@ -173,25 +173,27 @@ def cross_validated_areas(
 ) -> dict[float, float]:
     """Mean exact ROC AUC of a logistic regression for each L2 penalty, over `folds` folds.
 
-    A hash of `key` puts each row into its fold. Feature stages are fitted once
-    per fold, on the rows outside it, and serve all penalties. Folds run side by
-    side, as most of their jobs are too short to fill a cluster.
+    A hash of `key` puts each row into its fold. The rows are read and laid out once
+    for all folds. Feature stages are fitted once per fold, on the rows outside it, and
+    serve all penalties. Folds run side by side, as most of their jobs are too short to
+    fill a cluster.
     """
-    fold = F.pmod(F.xxhash64(key), F.lit(folds))
+    fold = F.pmod(F.xxhash64(key), F.lit(folds)).alias("_fold")
+    laid_out = training_layout(train, partitions).select(fold, *categorical, *numeric, "label")
     classifier = logistic_classifier(max_iter)
     settings = [{classifier.regParam: penalty} for penalty in penalties]
 
     @inheritable_thread_target(train.sparkSession)
     def areas(held_out: int) -> list[float]:
-        with cached(training_layout(train.where(fold != held_out), partitions)) as rows:
-            features = fit_features(rows, categorical, numeric)
-            with cached(features.transform(rows).select("features", "label")) as fitted:
-                models = classifier.fit(fitted, settings)
-        tests = features.transform(train.where(fold == held_out)).select("features", "label")
+        rows = laid_out.where(F.col("_fold") != held_out)
+        features = fit_features(rows, categorical, numeric)
+        with cached(features.transform(rows).select("features", "label")) as fitted:
+            models = classifier.fit(fitted, settings)
+        tests = features.transform(laid_out.where(F.col("_fold") == held_out)).select("features", "label")
         with cached(tests) as tests:
             return [held_out_area(model.transform(tests)) for model in models]
 
-    with ThreadPool(folds) as pool:
+    with cached(laid_out), ThreadPool(folds) as pool:
         by_fold = pool.map(areas, range(folds))
     return {penalty: sum(found) / folds for penalty, found in zip(penalties, zip(*by_fold))}
 
